@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.functions.columns import years_before
-from shopledger.operators import joins, reports
+from shopledger.operators import hierarchy, joins, reports
 from shopledger.sources.tables import load, read_table
 
 AS_OF = dt.date(2025, 12, 31)
@@ -181,3 +181,18 @@ def customers_with_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def customers_with_open_orders(spark: SparkSession, folder: str) -> DataFrame:
     return joins.customers_with_orders(*_t(spark, folder, "customers", "store_orders"), open_only=True)
+
+
+# ---- reporting tree ------------------------------------------------------
+
+
+def employee_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.employee_hierarchy(read_table(spark, folder, "employees"))
+
+
+def reporting_chain_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.reporting_chain_sizes(read_table(spark, folder, "employees"))
+
+
+def unreachable_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.unreachable_employees(read_table(spark, folder, "employees"))
