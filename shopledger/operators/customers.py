@@ -66,15 +66,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels
 
 
-def _feed_requests(customers: DataFrame, requests: DataFrame, actions: tuple[str, ...]) -> DataFrame:
-    """Requests of the feed with their target id; adds get their new id."""
+def feed_requests(
+    customers: DataFrame, requests: DataFrame, actions: tuple[str, ...], first_add_id: int | None = None
+) -> DataFrame:
+    """Requests of the feed with their target id; adds get their new id,
+    ``first_add_id`` onwards (default: largest existing id + 1)."""
     feed = requests.filter((F.col("entity") == "customer") & F.col("action").isin(*actions)).select(
         "request_id", "action", "customer_id", *FIELDS
     )
     adds = feed.filter(F.col("action") == "add")
     others = feed.filter(F.col("action") != "add")
-    top = customers.agg(F.max("customer_id").alias("m")).first()["m"] or 0
-    adds = sequential_ids(adds.drop("customer_id"), ["request_id"], "customer_id", start=int(top) + 1)
+    if first_add_id is None:
+        first_add_id = int(customers.agg(F.max("customer_id").alias("m")).first()["m"] or 0) + 1
+    adds = sequential_ids(adds.drop("customer_id"), ["request_id"], "customer_id", start=first_add_id)
     return others.unionByName(adds.select(*others.columns))
 
 
@@ -210,7 +214,7 @@ def customer_feed(
     customers: DataFrame, requests: DataFrame, orders: DataFrame, actions: tuple[str, ...] = FEED_ACTIONS
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(customers afterwards, outcomes, prepared feed) for the given actions."""
-    feed = _feed_requests(customers, requests, actions).checkpoint()
+    feed = feed_requests(customers, requests, actions).checkpoint()
     new_customers, outcomes = apply_feed(customers, feed, orders)
     return new_customers, outcomes, feed
 
