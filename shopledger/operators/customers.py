@@ -82,25 +82,38 @@ def feed_requests(
     return others.unionByName(adds.select(*others.columns))
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component's requests in order over its customers."""
-    limits = LIMITS
-    rows = pdf[pdf["_kind"] == "customer"]
-    reqs = pdf[pdf["_kind"] == "request"].sort_values("request_id", kind="stable")
-    state = {}
-    for r in rows.itertuples(index=False):
-        state[int(r.customer_id)] = {f: getattr(r, f) for f in ["name", "email", "phone", "city"]}
-    ordered = set(int(x) for x in pdf.loc[pdf["_kind"] == "ordered", "customer_id"])
+_ROW_COLUMNS = ["_kind", "request_id", "action", "customer_id", *FIELDS, "comp"]
+_OUT_COLUMNS = ["_kind", "request_id", "action", "outcome", "customer_id", *FIELDS]
+
+
+def _present(v):
+    """None for a missing value (Arrow hands NULLs of number columns as NaN)."""
+    return None if v is None or (isinstance(v, float) and v != v) else v
+
+
+def _replay_component(recs: list[tuple]) -> list[tuple]:
+    """Replay one component's requests in request_id order over its customers.
+
+    ``recs`` are rows in ``_ROW_COLUMNS`` order; returns rows in
+    ``_OUT_COLUMNS`` order: the component's customers afterwards and one
+    outcome per request."""
+    state, ordered, reqs = {}, set(), []
+    for kind, rid, action, cid, name, email, phone, city, _ in recs:
+        if kind == "customer":
+            state[int(cid)] = {"name": name, "email": email, "phone": phone, "city": city}
+        elif kind == "ordered":
+            ordered.add(int(cid))
+        else:
+            vals = {"name": _present(name), "email": _present(email), "phone": _present(phone), "city": _present(city)}
+            reqs.append((int(rid), action, int(cid), vals))
+    reqs.sort(key=lambda r: r[0])
 
     def held(field, value, other_than):
-        return any(cid != other_than and vals[field] == value for cid, vals in state.items())
+        return any(c != other_than and v[field] == value for c, v in state.items())
 
     outcomes = []
-    for r in reqs.itertuples(index=False):
-        cid = int(r.customer_id)
-        vals = {f: getattr(r, f) for f in ["name", "email", "phone", "city"]}
-        vals = {f: (None if (v is None or (isinstance(v, float) and v != v)) else v) for f, v in vals.items()}
-        if r.action == "delete":
+    for rid, action, cid, vals in reqs:
+        if action == "delete":
             if cid not in state:
                 outcome = "unknown"
             elif cid in ordered:
@@ -108,17 +121,17 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             else:
                 del state[cid]
                 outcome = "applied"
-            outcomes.append((int(r.request_id), r.action, cid, outcome))
+            outcomes.append((rid, action, cid, outcome))
             continue
-        if r.action == "update" and cid not in state:
-            outcomes.append((int(r.request_id), r.action, cid, "unknown"))
+        if action == "update" and cid not in state:
+            outcomes.append((rid, action, cid, "unknown"))
             continue
         reason = None
-        for f in ["name", "email", "phone", "city"]:
+        for f in FIELDS:
             if vals[f] is None:
                 reason = f"not_null:{f}"
                 break
-            if len(vals[f]) > limits[f]:
+            if len(vals[f]) > LIMITS[f]:
                 reason = f"too_long:{f}"
                 break
         if reason is None:
@@ -128,19 +141,31 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
                     break
         if reason is None:
             state[cid] = vals
-            outcomes.append((int(r.request_id), r.action, cid, "applied"))
+            outcomes.append((rid, action, cid, "applied"))
         else:
-            outcomes.append((int(r.request_id), r.action, cid, f"refused:{reason}"))
-    out = [
-        {"_kind": "customer", "request_id": None, "action": None, "outcome": None, "customer_id": cid, **vals}
-        for cid, vals in state.items()
-    ]
-    out += [
-        {"_kind": "outcome", "request_id": rid, "action": act, "outcome": oc, "customer_id": cid,
-         "name": None, "email": None, "phone": None, "city": None}
-        for rid, act, cid, oc in outcomes
-    ]
-    return pd.DataFrame(out, columns=["_kind", "request_id", "action", "outcome", "customer_id", *["name", "email", "phone", "city"]])
+            outcomes.append((rid, action, cid, f"refused:{reason}"))
+    out = [("customer", None, None, None, cid, *(v[f] for f in FIELDS)) for cid, v in state.items()]
+    out += [("outcome", rid, act, oc, cid, None, None, None, None) for rid, act, cid, oc in outcomes]
+    return out
+
+
+def _replay_partitions(batches):
+    """Rows sorted by component within the partition: replay each component
+    as soon as its last row has been read, carrying a component that spans
+    two Arrow batches over to the next one."""
+    group, current = [], None
+    for pdf in batches:
+        out = []
+        for rec in zip(*(pdf[c].tolist() for c in _ROW_COLUMNS)):
+            if rec[-1] != current and group:
+                out.extend(_replay_component(group))
+                group = []
+            current = rec[-1]
+            group.append(rec)
+        if out:
+            yield pd.DataFrame(out, columns=_OUT_COLUMNS)
+    if group:
+        yield pd.DataFrame(_replay_component(group), columns=_OUT_COLUMNS)
 
 
 REPLAY_SCHEMA = T.StructType(
@@ -202,7 +227,13 @@ def apply_feed(
         .unionByName(ordered.select(F.lit("ordered").alias("_kind"), F.lit(None).cast("long").alias("request_id"),
                                     F.lit(None).cast("string").alias("action"), "customer_id", *blank, "comp"))
     )
-    replayed = rows.groupBy("comp").applyInPandas(_replay, REPLAY_SCHEMA).checkpoint()
+    replayed = (
+        rows.select(*_ROW_COLUMNS)
+        .repartition("comp")
+        .sortWithinPartitions("comp")
+        .mapInPandas(_replay_partitions, REPLAY_SCHEMA)
+        .checkpoint()
+    )
     new_customers = customers.join(touched.select("customer_id"), "customer_id", "left_anti").unionByName(
         replayed.filter(F.col("_kind") == "customer").select(*CUSTOMER_COLUMNS)
     )
