@@ -176,6 +176,21 @@ def dedupe_order_lines(lines: DataFrame) -> DataFrame:
 # ---- whole-table validation ----------------------------------------------
 
 
+def collapse_copies(name: str, df: DataFrame) -> DataFrame:
+    """``df`` with identical repeated rows collapsed to one.
+
+    For a keyed table the rows are hash-partitioned on (key, ``_spread``)
+    first, where ``_spread`` is a hash of the whole row for NULL keys and NULL
+    otherwise. That partitioning satisfies both the de-duplication and the
+    key-count window of :func:`row_rule_flags`, so the table is shuffled once
+    for both, and NULL keys are spread instead of landing in one task."""
+    key = schema.table(name).key
+    if not key:
+        return df.distinct()
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in df.columns])).alias("_spread")
+    return df.select("*", spread).repartition(F.col(key), F.col("_spread")).distinct()
+
+
 def _rows_sharing(col: str, all_columns: list[str]) -> Column:
     """Number of rows holding the same non-NULL value of ``col``.
 
@@ -201,12 +216,16 @@ def row_rule_flags(name: str, df: DataFrame, db: dict[str, DataFrame]) -> DataFr
     for c, n in t.length_limits:
         labels.append(F.when(F.length(F.col(c)) > n, F.lit(f"too_long:{c}")))
     if t.key:
-        x = x.withColumn("_key_rows", _rows_sharing(t.key, df.columns))
+        if "_spread" in df.columns:
+            key_rows = F.count(F.lit(1)).over(Window.partitionBy(F.col(t.key), F.col("_spread")))
+        else:
+            key_rows = _rows_sharing(t.key, df.columns)
+        x = x.withColumn("_key_rows", key_rows)
         labels.append(
             F.when(F.col(t.key).isNull() | (F.col("_key_rows") > 1), F.lit(f"primary_key:{t.key}"))
         )
     for c in t.unique:
-        x = x.withColumn(f"_u_{c}", _rows_sharing(c, df.columns))
+        x = x.withColumn(f"_u_{c}", _rows_sharing(c, [k for k in df.columns if k != "_spread"]))
         labels.append(F.when(F.col(c).isNotNull() & (F.col(f"_u_{c}") > 1), F.lit(f"unique:{c}")))
     for i, ref in enumerate(schema.references_from(name)):
         flag = f"_fk{i}"
@@ -230,14 +249,18 @@ def split_valid(name: str, df: DataFrame, db: dict[str, DataFrame]) -> tuple[Dat
     """(valid rows, quarantined rows with table, key and rules broken).
 
     Identical repeated rows collapse to one first."""
+    flagged = row_rule_flags(name, collapse_copies(name, df), db)
+    return split_flagged(name, flagged)
+
+
+def split_flagged(name: str, flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, quarantined rows) of a table already carrying ``_rules``."""
     t = schema.table(name)
-    collapsed = df.distinct()
-    flagged = row_rule_flags(name, collapsed, db)
     valid = flagged.filter(F.size("_rules") == 0).drop("_rules")
     quarantined = flagged.filter(F.size("_rules") > 0).select(
         F.lit(name).alias("table_name"),
         (key_text(t.key) if t.key else F.lit(None).cast("string")).alias("row_key"),
         F.col("_rules").alias("rules"),
-        F.to_json(F.struct(*[F.col(c) for c in t.column_names if c in df.columns])).alias("row"),
+        F.to_json(F.struct(*[F.col(c) for c in t.column_names if c in flagged.columns])).alias("row"),
     )
     return valid, quarantined

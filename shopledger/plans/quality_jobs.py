@@ -58,13 +58,15 @@ def validate_and_quarantine(spark: SparkSession, folder: str, out_dir: str | Non
     """Split every table into valid rows and a quarantine of rows breaking any
     rule (with every rule broken); returns counts per table.
 
-    Each table is flagged once and written once, partitioned into valid and
-    quarantined rows; the counts then come from the written files."""
+    Each table's rule flags are computed once and staged as Parquet; the valid
+    rows and the quarantine are both written from the staged copy, and the
+    counts come from the written files."""
     out = output_dir(spark, "validate_and_quarantine", out_dir)
     db = load(spark, folder, *VALIDATED_TABLES)
     results = []
     for name in VALIDATED_TABLES:
-        valid, quarantined = quality.split_valid(name, db[name], db)
+        flagged = write_version(quality.row_rule_flags(name, quality.collapse_copies(name, db[name]), db), f"{out}/flagged", name)
+        valid, quarantined = quality.split_flagged(name, flagged)
         v = write_version(valid, f"{out}/valid", name)
         q = write_version(quarantined, f"{out}/quarantine", name)
         counts = (
