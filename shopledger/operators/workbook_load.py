@@ -22,9 +22,10 @@ exactly when their total fits in the stock that remains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.functions.ids import sequential_ids
 from shopledger.functions.prefix import running_total
 from shopledger.session import checkpoint_dir
 
@@ -32,10 +33,10 @@ from shopledger.session import checkpoint_dir
 def workbook_order(workbooks: DataFrame) -> DataFrame:
     """path -> rank (1, 2, ...) in (modification_time, path) order.
 
-    One row per workbook file; the number of files is small next to the lines
-    they carry, so a global window over the file list is acceptable."""
-    return workbooks.select(
-        "path", F.row_number().over(Window.orderBy("modification_time", "path")).cast("long").alias("rank")
+    Ranks come from range-partitioned sequential ids, so even a very long file
+    list is numbered without a single-partition window."""
+    return sequential_ids(workbooks.select("path", "modification_time"), ["modification_time", "path"], "rank").select(
+        "path", "rank"
     )
 
 
