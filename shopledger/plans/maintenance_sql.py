@@ -102,6 +102,51 @@ UNION ALL
 SELECT 'payments', payment_id FROM payments WHERE order_id IN (SELECT order_id FROM doomed)
 """
 
+DELETE_STORE_SET_NULL_SQL = """
+WITH doomed AS (SELECT store_id FROM stores WHERE store_id IN (17, 41))
+SELECT 'stores' AS table_name, store_id AS row_id, 'deleted' AS action FROM doomed
+UNION ALL
+SELECT 'employees', employee_id, 'set_null' FROM employees WHERE store_id IN (SELECT store_id FROM doomed)
+UNION ALL
+SELECT 'store_orders', order_id, 'set_null' FROM store_orders WHERE store_id IN (SELECT store_id FROM doomed)
+"""
+
+DELETE_BLOCKERS_SQL = """
+WITH doomed_stores AS (SELECT store_id FROM stores WHERE store_id IN (17, 41)),
+doomed_products AS (
+    SELECT product_id FROM products
+    WHERE supplier_id IN (SELECT supplier_id FROM suppliers WHERE contact_person IS NULL)
+)
+SELECT 'shipments' AS blocking_table, 'products' AS parent_table, product_id AS parent_id,
+       COUNT(*) AS blocking_rows
+FROM shipments WHERE product_id IN (SELECT product_id FROM doomed_products) GROUP BY product_id
+UNION ALL
+SELECT 'monthly_sales', 'stores', store_id, COUNT(*)
+FROM monthly_sales WHERE store_id IN (SELECT store_id FROM doomed_stores) GROUP BY store_id
+"""
+
+DELETE_CUSTOMERS_WITHOUT_OPEN_ORDERS_SQL = """
+WITH ids AS (
+    SELECT DISTINCT customer_id FROM admin_requests
+    WHERE entity = 'customer' AND action = 'delete' AND customer_id IS NOT NULL
+), judged AS (
+    SELECT i.customer_id,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = i.customer_id) THEN 'unknown'
+                WHEN EXISTS (
+                    SELECT 1 FROM store_orders o
+                    WHERE o.customer_id = i.customer_id AND o.order_status IS NOT NULL
+                      AND o.order_status <> 'completed'
+                ) THEN 'refused'
+                ELSE 'deleted' END AS outcome
+    FROM ids i
+)
+SELECT j.customer_id, j.outcome,
+       CASE WHEN j.outcome = 'deleted'
+            THEN (SELECT COUNT(*) FROM store_orders o WHERE o.customer_id = j.customer_id) ELSE 0 END
+           AS deleted_orders
+FROM judged j
+"""
+
 # Job name -> SQL, for the jobs above.
 MAINTENANCE_SQL = {
     "reprice_category": REPRICE_CATEGORY_SQL,
@@ -112,4 +157,7 @@ MAINTENANCE_SQL = {
     "delete_supplier_cascade": DELETE_SUPPLIER_CASCADE_SQL,
     "delete_customers_without_orders": DELETE_CUSTOMERS_WITHOUT_ORDERS_SQL,
     "delete_orders": DELETE_ORDERS_SQL,
+    "delete_store_set_null": DELETE_STORE_SET_NULL_SQL,
+    "delete_blockers": DELETE_BLOCKERS_SQL,
+    "delete_customers_without_open_orders": DELETE_CUSTOMERS_WITHOUT_OPEN_ORDERS_SQL,
 }
