@@ -128,6 +128,14 @@ def store_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_monthly_revenue(*_t(spark, folder, "stores", "store_orders"))
 
 
+def daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_store_revenue(*_t(spark, folder, "stores", "store_orders"))
+
+
+def customer_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_cohort_revenue(*_t(spark, folder, "customers", "store_orders"))
+
+
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_order_summary(*_t(spark, folder, "customers", "store_orders"), ACTIVITY_CUTOFF)
 

@@ -223,6 +223,25 @@ WHERE EXISTS (
 )
 """
 
+DAILY_STORE_REVENUE_SQL = """
+SELECT o.store_id, o.order_date, COUNT(*) AS order_count, CAST(SUM(o.total_amount) AS DECIMAL(20,2)) AS revenue
+FROM store_orders o JOIN stores s ON s.store_id = o.store_id
+GROUP BY o.store_id, o.order_date
+"""
+
+CUSTOMER_COHORT_REVENUE_SQL = """
+WITH o AS (
+    SELECT o.customer_id, CAST(date_trunc('month', o.order_date) AS DATE) AS order_month, o.total_amount
+    FROM store_orders o JOIN customers c ON c.customer_id = o.customer_id
+), cohort AS (
+    SELECT customer_id, MIN(order_month) AS cohort_month FROM o GROUP BY customer_id
+)
+SELECT k.cohort_month, o.order_month, COUNT(DISTINCT o.customer_id) AS customers, COUNT(*) AS orders,
+       CAST(SUM(o.total_amount) AS DECIMAL(20,2)) AS revenue
+FROM o JOIN cohort k ON k.customer_id = o.customer_id
+GROUP BY k.cohort_month, o.order_month
+"""
+
 DEDUPE_ORDER_LINES_SQL = _LINES.strip("()")
 
 # Report name -> SQL, for the reports above.
@@ -256,4 +275,6 @@ REPORT_SQL = {
     "customers_with_orders": CUSTOMERS_WITH_ORDERS_SQL,
     "customers_with_open_orders": CUSTOMERS_WITH_OPEN_ORDERS_SQL,
     "dedupe_order_lines": DEDUPE_ORDER_LINES_SQL,
+    "daily_store_revenue": DAILY_STORE_REVENUE_SQL,
+    "customer_cohort_revenue": CUSTOMER_COHORT_REVENUE_SQL,
 }

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.columns import (
@@ -334,6 +334,37 @@ def store_monthly_revenue(stores: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def daily_store_revenue(stores: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order count and revenue per store and order day (the batch form of the
+    daily revenue stream). Orders of unknown or NULL stores are left out."""
+    per_day = orders.groupBy("store_id", "order_date").agg(
+        F.count(F.lit(1)).cast("long").alias("order_count"), F.sum("total_amount").cast(MONEY_SUM).alias("revenue")
+    )
+    return per_day.join(stores.select("store_id"), "store_id", "left_semi")
+
+
+def customer_cohort_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers, orders and revenue per (cohort month, order month), where a
+    customer's cohort is the month of its first order.
+
+    Orders are first reduced to one row per (customer, month), which partial
+    aggregation does map-side even for the walk-in account; the cohort is then
+    the minimum month over that small per-customer table, so raw orders are
+    never joined. Orders of NULL or unknown customers are left out."""
+    monthly = (
+        orders.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month_start("order_date").alias("order_month"))
+        .agg(F.count(F.lit(1)).cast("long").alias("_orders"), F.sum("total_amount").alias("_revenue"))
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
+    )
+    with_cohort = monthly.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
+    return with_cohort.groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        F.sum("_orders").cast("long").alias("orders"),
+        F.sum("_revenue").cast(MONEY_SUM).alias("revenue"),
+    )
+
+
 def customer_order_summary(customers: DataFrame, orders: DataFrame, cutoff: dt.date | str = "2023-12-31") -> DataFrame:
     """One profile row per customer: counts, first/last order, spend, activity."""
     c = F.lit(as_date(cutoff))
