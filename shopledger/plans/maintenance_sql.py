@@ -147,6 +147,56 @@ SELECT j.customer_id, j.outcome,
 FROM judged j
 """
 
+_INSERT_BATCH = """
+    SELECT request_id, customer_id, name, email, phone, city FROM admin_requests
+    WHERE entity = 'customer' AND action = 'insert'
+"""
+
+APPEND_CUSTOMER_BATCH_SQL = f"""
+WITH b AS ({_INSERT_BATCH})
+SELECT DISTINCT request_id, rule, column_name FROM (
+    SELECT request_id, 'not_null' AS rule, 'customer_id' AS column_name FROM b WHERE customer_id IS NULL
+    UNION ALL SELECT request_id, 'not_null', 'name' FROM b WHERE name IS NULL
+    UNION ALL SELECT request_id, 'not_null', 'email' FROM b WHERE email IS NULL
+    UNION ALL SELECT request_id, 'not_null', 'phone' FROM b WHERE phone IS NULL
+    UNION ALL SELECT request_id, 'not_null', 'city' FROM b WHERE city IS NULL
+    UNION ALL SELECT request_id, 'too_long', 'name' FROM b WHERE length(name) > 255
+    UNION ALL SELECT request_id, 'too_long', 'email' FROM b WHERE length(email) > 255
+    UNION ALL SELECT request_id, 'too_long', 'phone' FROM b WHERE length(phone) > 20
+    UNION ALL SELECT request_id, 'too_long', 'city' FROM b WHERE length(city) > 255
+    UNION ALL SELECT request_id, 'primary_key', 'customer_id' FROM b x
+        WHERE EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = x.customer_id)
+           OR EXISTS (SELECT 1 FROM b y WHERE y.customer_id = x.customer_id AND y.request_id <> x.request_id)
+    UNION ALL SELECT request_id, 'unique', 'email' FROM b x
+        WHERE EXISTS (SELECT 1 FROM customers c WHERE c.email = x.email)
+           OR EXISTS (SELECT 1 FROM b y WHERE y.email = x.email AND y.request_id <> x.request_id)
+    UNION ALL SELECT request_id, 'unique', 'phone' FROM b x
+        WHERE EXISTS (SELECT 1 FROM customers c WHERE c.phone = x.phone)
+           OR EXISTS (SELECT 1 FROM b y WHERE y.phone = x.phone AND y.request_id <> x.request_id)
+)
+"""
+
+SEED_CUSTOMERS_IF_ABSENT_SQL = f"""
+WITH b AS ({_INSERT_BATCH}),
+kept AS (
+    SELECT * FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY request_id) AS pick FROM b
+        WHERE customer_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = b.customer_id)
+    ) WHERE pick = 1
+),
+failing AS (
+    SELECT request_id FROM kept x
+    WHERE x.name IS NULL OR x.email IS NULL OR x.phone IS NULL OR x.city IS NULL
+       OR length(x.name) > 255 OR length(x.email) > 255 OR length(x.phone) > 20 OR length(x.city) > 255
+       OR EXISTS (SELECT 1 FROM customers c WHERE c.email = x.email OR c.phone = x.phone)
+       OR EXISTS (SELECT 1 FROM kept y WHERE y.request_id <> x.request_id AND (y.email = x.email OR y.phone = x.phone))
+)
+SELECT customer_id, name, email, phone, city FROM customers
+UNION ALL
+SELECT customer_id, name, email, phone, city FROM kept WHERE NOT EXISTS (SELECT 1 FROM failing)
+"""
+
 # Job name -> SQL, for the jobs above.
 MAINTENANCE_SQL = {
     "reprice_category": REPRICE_CATEGORY_SQL,
@@ -160,4 +210,6 @@ MAINTENANCE_SQL = {
     "delete_store_set_null": DELETE_STORE_SET_NULL_SQL,
     "delete_blockers": DELETE_BLOCKERS_SQL,
     "delete_customers_without_open_orders": DELETE_CUSTOMERS_WITHOUT_OPEN_ORDERS_SQL,
+    "append_customer_batch": APPEND_CUSTOMER_BATCH_SQL,
+    "seed_customers_if_absent": SEED_CUSTOMERS_IF_ABSENT_SQL,
 }

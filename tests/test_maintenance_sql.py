@@ -3,11 +3,14 @@ small tables and on the odd tables."""
 
 import pytest
 
-from shopledger.plans import deletes, updates
+from shopledger.plans import deletes, inserts, updates
 from shopledger.plans.maintenance_sql import MAINTENANCE_SQL
 from tests.helpers import duck, rows_of_spark, rows_of_sql
 
-JOBS = {name: getattr(updates, name, None) or getattr(deletes, name) for name in MAINTENANCE_SQL}
+JOBS = {
+    name: getattr(updates, name, None) or getattr(deletes, name, None) or getattr(inserts, name)
+    for name in MAINTENANCE_SQL
+}
 
 
 @pytest.mark.parametrize("sub", ["sf0.001", "odd"])
