@@ -242,6 +242,35 @@ FROM o JOIN cohort k ON k.customer_id = o.customer_id
 GROUP BY k.cohort_month, o.order_month
 """
 
+FIND_CUSTOMERS_BY_NAME_SQL = """
+SELECT r.request_id, c.customer_id, c.name, c.email, c.phone, c.city
+FROM admin_requests r JOIN customers c ON c.name = r.name
+WHERE r.entity = 'customer' AND r.action = 'update' AND r.name IS NOT NULL
+"""
+
+PRODUCT_STOCK_SQL = """
+SELECT p.product_id, p.name, p.stock FROM products p
+WHERE p.product_id IN (
+    SELECT product_id FROM admin_requests
+    WHERE entity = 'product' AND action = 'adjust_stock' AND product_id IS NOT NULL
+)
+"""
+
+ROW_COUNTS_SQL = """
+SELECT 'stores' AS table_name, COUNT(*) AS row_count, CAST(NULL AS BIGINT) AS recent_count FROM stores
+UNION ALL SELECT 'employees', COUNT(*), NULL FROM employees
+UNION ALL SELECT 'customers', COUNT(*), NULL FROM customers
+UNION ALL SELECT 'suppliers', COUNT(*), NULL FROM suppliers
+UNION ALL SELECT 'products', COUNT(*), NULL FROM products
+UNION ALL SELECT 'store_orders', COUNT(*), COUNT(*) FILTER (WHERE order_date >= DATE '2023-12-31') FROM store_orders
+UNION ALL SELECT 'order_lines', COUNT(*), NULL FROM order_lines
+UNION ALL SELECT 'payments', COUNT(*), COUNT(*) FILTER (WHERE payment_date >= DATE '2023-12-31') FROM payments
+UNION ALL SELECT 'shipments', COUNT(*), NULL FROM shipments
+UNION ALL SELECT 'monthly_sales', COUNT(*), NULL FROM monthly_sales
+UNION ALL SELECT 'order_workbooks', COUNT(*), NULL FROM order_workbooks
+UNION ALL SELECT 'admin_requests', COUNT(*), NULL FROM admin_requests
+"""
+
 DEDUPE_ORDER_LINES_SQL = _LINES.strip("()")
 
 # Report name -> SQL, for the reports above.
@@ -277,4 +306,15 @@ REPORT_SQL = {
     "dedupe_order_lines": DEDUPE_ORDER_LINES_SQL,
     "daily_store_revenue": DAILY_STORE_REVENUE_SQL,
     "customer_cohort_revenue": CUSTOMER_COHORT_REVENUE_SQL,
+    "find_customers_by_name": FIND_CUSTOMERS_BY_NAME_SQL,
+    "product_stock": PRODUCT_STOCK_SQL,
+    "row_counts": ROW_COUNTS_SQL,
+}
+
+# Jobs whose result is another report's rows: the exports return their file
+# read back, and the pivot refresh returns the pivot of the stored sheet.
+SAME_AS_REPORT = {
+    "export_store_revenue": STORE_REVENUE_SQL,
+    "export_customer_spending": CUSTOMER_SPENDING_SQL,
+    "refresh_monthly_sales_pivot": MONTHLY_SALES_PIVOT_SQL,
 }

@@ -4,8 +4,8 @@ tables and on the odd tables with NULLs, copies and repeated keys."""
 import pytest
 
 from shopledger import jobs
-from shopledger.operators.report_sql import REPORT_SQL
-from shopledger.plans import quality_jobs, stock_jobs
+from shopledger.operators.report_sql import REPORT_SQL, SAME_AS_REPORT
+from shopledger.plans import catalog, file_jobs, quality_jobs, stock_jobs
 from tests.helpers import duck, ordered_rows_of_spark, ordered_rows_of_sql, rows_of_spark, rows_of_sql
 
 JOBS = {name: getattr(jobs, name, None) for name in REPORT_SQL}
@@ -32,3 +32,11 @@ def test_report_matches_sql(spark, data_dir, sub, name):
     assert rows_of_spark(got) == rows_of_sql(con, REPORT_SQL[name])
     if name in ORDERED:
         assert ordered_rows_of_spark(got) == ordered_rows_of_sql(con, REPORT_SQL[name])
+
+
+@pytest.mark.parametrize("sub", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(SAME_AS_REPORT))
+def test_job_returns_report_rows(spark, data_dir, sub, name):
+    folder = f"{data_dir}/{sub}"
+    job = getattr(file_jobs, name, None) or getattr(catalog, name)
+    assert rows_of_spark(job(spark, folder)) == rows_of_sql(duck(folder), SAME_AS_REPORT[name])
