@@ -197,6 +197,18 @@ UNION ALL
 SELECT customer_id, name, email, phone, city FROM kept WHERE NOT EXISTS (SELECT 1 FROM failing)
 """
 
+DELETE_EMPLOYEES_WITH_AUDIT_SQL = """
+WITH ids AS (
+    SELECT DISTINCT employee_id FROM admin_requests
+    WHERE entity = 'employee' AND action = 'delete'
+      AND employee_id IN (SELECT employee_id FROM employees)
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY e.employee_id) AS BIGINT) AS audit_id,
+       e.employee_id, e.name, e.role, e.store_id, e.salary, e.manager_id,
+       TIMESTAMP '2025-12-31 00:00:00' AS deleted_at
+FROM employees e WHERE e.employee_id IN (SELECT employee_id FROM ids)
+"""
+
 # Job name -> SQL, for the jobs above.
 MAINTENANCE_SQL = {
     "reprice_category": REPRICE_CATEGORY_SQL,
@@ -210,6 +222,7 @@ MAINTENANCE_SQL = {
     "delete_store_set_null": DELETE_STORE_SET_NULL_SQL,
     "delete_blockers": DELETE_BLOCKERS_SQL,
     "delete_customers_without_open_orders": DELETE_CUSTOMERS_WITHOUT_OPEN_ORDERS_SQL,
+    "delete_employees_with_audit": DELETE_EMPLOYEES_WITH_AUDIT_SQL,
     "append_customer_batch": APPEND_CUSTOMER_BATCH_SQL,
     "seed_customers_if_absent": SEED_CUSTOMERS_IF_ABSENT_SQL,
 }
