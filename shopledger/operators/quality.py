@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger import schema
@@ -177,35 +177,41 @@ def dedupe_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def collapse_copies(name: str, df: DataFrame) -> DataFrame:
-    """``df`` with identical repeated rows collapsed to one.
-
-    For a keyed table the rows are hash-partitioned on (key, ``_spread``)
-    first, where ``_spread`` is a hash of the whole row for NULL keys and NULL
-    otherwise. That partitioning satisfies both the de-duplication and the
-    key-count window of :func:`row_rule_flags`, so the table is shuffled once
-    for both, and NULL keys are spread instead of landing in one task."""
-    key = schema.table(name).key
-    if not key:
-        return df.distinct()
-    spread = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in df.columns])).alias("_spread")
-    return df.select("*", spread).repartition(F.col(key), F.col("_spread")).distinct()
-
+    """``df`` with identical repeated rows collapsed to one. Partial
+    aggregation drops copies map-side, so even a row sent very many times
+    costs one row per input partition on the wire."""
+    return df.distinct()
+
+
+def _clashing_values(df: DataFrame, col: str, flag: str) -> DataFrame:
+    """Non-NULL values of ``col`` held by more than one row, with ``flag``.
+
+    A count per value with partial aggregation: a value held by a large share
+    of all rows is one row per input partition before the shuffle."""
+    return (
+        df.filter(F.col(col).isNotNull())
+        .groupBy(F.col(col).alias(f"{flag}_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select(f"{flag}_v", F.lit(True).alias(flag))
+    )
 
-def _rows_sharing(col: str, all_columns: list[str]) -> Column:
-    """Number of rows holding the same non-NULL value of ``col``.
 
-    NULLs never clash, so NULL rows are spread over partitions by a hash of the
-    whole row instead of all landing in the single NULL partition."""
-    spread = F.when(F.col(col).isNull(), F.xxhash64(*[F.col(c) for c in all_columns]))
-    return F.count(F.lit(1)).over(Window.partitionBy(F.col(col), spread))
+def _flag_clashes(x: DataFrame, base: DataFrame, col: str, flag: str) -> DataFrame:
+    """``x`` plus ``flag`` (True or NULL) for rows whose ``col`` value clashes.
+    AQE broadcasts the clash list when it is small and splits a hot value's
+    partition when it is not."""
+    clashes = _clashing_values(base, col, flag)
+    return x.join(clashes, x[col] == clashes[f"{flag}_v"], "left").drop(f"{flag}_v")
 
 
 def row_rule_flags(name: str, df: DataFrame, db: dict[str, DataFrame]) -> DataFrame:
     """``df`` plus ``_rules``: the array of every rule label the row breaks.
 
     Labels are ``rule:column``. Single-row rules are expressions; the key and
-    unique rules use a count over a window on the value (one shuffle each) and
-    every reference rule one left join against the parent's distinct keys."""
+    unique rules join the list of values held more than once (counted with
+    partial aggregation), and every reference rule one left join against the
+    parent's distinct keys."""
     t = schema.table(name)
     labels: list[Column] = []
     x = df
@@ -216,17 +222,13 @@ def row_rule_flags(name: str, df: DataFrame, db: dict[str, DataFrame]) -> DataFr
     for c, n in t.length_limits:
         labels.append(F.when(F.length(F.col(c)) > n, F.lit(f"too_long:{c}")))
     if t.key:
-        if "_spread" in df.columns:
-            key_rows = F.count(F.lit(1)).over(Window.partitionBy(F.col(t.key), F.col("_spread")))
-        else:
-            key_rows = _rows_sharing(t.key, df.columns)
-        x = x.withColumn("_key_rows", key_rows)
+        x = _flag_clashes(x, df, t.key, "_key_clash")
         labels.append(
-            F.when(F.col(t.key).isNull() | (F.col("_key_rows") > 1), F.lit(f"primary_key:{t.key}"))
+            F.when(F.col(t.key).isNull() | F.col("_key_clash").isNotNull(), F.lit(f"primary_key:{t.key}"))
         )
     for c in t.unique:
-        x = x.withColumn(f"_u_{c}", _rows_sharing(c, [k for k in df.columns if k != "_spread"]))
-        labels.append(F.when(F.col(c).isNotNull() & (F.col(f"_u_{c}") > 1), F.lit(f"unique:{c}")))
+        x = _flag_clashes(x, df, c, f"_u_{c}")
+        labels.append(F.when(F.col(f"_u_{c}").isNotNull(), F.lit(f"unique:{c}")))
     for i, ref in enumerate(schema.references_from(name)):
         flag = f"_fk{i}"
         parent_keys = (
