@@ -72,7 +72,14 @@ def static_reasons(decoded: DataFrame, order_lines: DataFrame, orders: DataFrame
         .select("path", F.array(F.lit("unknown_product")).alias("_r"))
     )
     allr = own.unionByName(dup_in_file).unionByName(stored).unionByName(no_order).unionByName(no_product)
-    return allr.groupBy("path").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_r")))).alias("reasons"))
+    # One row per (path, reason) before grouping: a workbook's group holds at
+    # most the handful of reason labels, however many lines it has.
+    return (
+        allr.select("path", F.explode("_r").alias("_reason"))
+        .distinct()
+        .groupBy("path")
+        .agg(F.array_sort(F.collect_set("_reason")).alias("reasons"))
+    )
 
 
 def decide_workbooks(
