@@ -11,8 +11,8 @@ independent groups:
 1. The nodes are customers and the email and phone values that add or update
    requests carry; a customer is linked to such a value when it holds it, and a
    request's target customer to the values it writes.
-2. Connected components of that graph come from label propagation, one join
-   and one aggregation per round (rounds = component diameter, a handful).
+2. Connected components of that graph (``functions.components``) separate the
+   requests that can influence each other; a chain of any length stays whole.
 3. Each component (its requests plus the customers it touches) is replayed in
    request_id order by a small pandas function. Values no request carries can
    never cause a clash, so customers holding only such values stay untouched
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopledger import schema
+from shopledger.functions.components import connected_components
 from shopledger.functions.ids import sequential_ids
-from shopledger.session import checkpoint_dir
 
 FIELDS = ["name", "email", "phone", "city"]
 CUSTOMER_COLUMNS = ["customer_id", *FIELDS]
@@ -40,32 +40,6 @@ LIMITS = {f: schema.table("customers").column(f).max_length for f in FIELDS}
 FEED_ACTIONS = ("add", "update", "delete")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of an undirected graph given as edges (a, b) of string nodes.
-
-    Returns (node, comp) with comp the smallest node id of the component."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = e.select(F.col("a").alias("node")).distinct().withColumn("comp", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        best = (
-            e.join(labels.select(F.col("node").alias("b"), F.col("comp").alias("_bc")), "b", "inner")
-            .groupBy("a")
-            .agg(F.min("_bc").alias("_m"))
-        )
-        new = (
-            labels.join(best, labels["node"] == best["a"], "left")
-            .select("node", F.least(F.col("comp"), F.coalesce(F.col("_m"), F.col("comp"))).alias("comp"), F.col("comp").alias("_old"))
-            .checkpoint()
-        )
-        changed = not new.filter(F.col("comp") != F.col("_old")).isEmpty()
-        labels = new.drop("_old")
-        if not changed:
-            break
-    return labels
-
-
 def feed_requests(
     customers: DataFrame, requests: DataFrame, actions: tuple[str, ...], first_add_id: int | None = None
 ) -> DataFrame:
@@ -107,9 +81,24 @@ def _replay_component(recs: list[tuple]) -> list[tuple]:
             vals = {"name": _present(name), "email": _present(email), "phone": _present(phone), "city": _present(city)}
             reqs.append((int(rid), action, int(cid), vals))
     reqs.sort(key=lambda r: r[0])
+    # who holds each email and phone now; given data can hold one value twice
+    holders = {f: {} for f in ("email", "phone")}
+
+    def hold(cid, vals):
+        for f, by_value in holders.items():
+            by_value.setdefault(vals[f], set()).add(cid)
+
+    def release(cid):
+        for f, by_value in holders.items():
+            if cid in state:
+                by_value[state[cid][f]].discard(cid)
 
     def held(field, value, other_than):
-        return any(c != other_than and v[field] == value for c, v in state.items())
+        now = holders[field].get(value, ())
+        return len(now) > (other_than in now)
+
+    for cid, vals in state.items():
+        hold(cid, vals)
 
     outcomes = []
     for rid, action, cid, vals in reqs:
@@ -119,6 +108,7 @@ def _replay_component(recs: list[tuple]) -> list[tuple]:
             elif cid in ordered:
                 outcome = "refused:has_orders"
             else:
+                release(cid)
                 del state[cid]
                 outcome = "applied"
             outcomes.append((rid, action, cid, outcome))
@@ -140,7 +130,9 @@ def _replay_component(recs: list[tuple]) -> list[tuple]:
                     reason = f"unique:{f}"
                     break
         if reason is None:
+            release(cid)
             state[cid] = vals
+            hold(cid, vals)
             outcomes.append((rid, action, cid, "applied"))
         else:
             outcomes.append((rid, action, cid, f"refused:{reason}"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.ids import sequential_ids
 from shopledger.functions.prefix import running_total
-from shopledger.operators.customers import connected_components
+from shopledger.functions.components import connected_components
 
 
 @pytest.mark.parametrize("max_group_rows", [1_000_000, 10])
@@ -55,3 +55,14 @@ def test_connected_components_match_union_find(spark):
     want = {n: min(members[find(n)]) for n in nodes}
     got = {r.node: r.comp for r in connected_components(spark.createDataFrame(edges, "a string, b string")).collect()}
     assert got == want
+
+
+def test_long_chains_and_stars_are_one_component(spark):
+    rnd = random.Random(5)
+    order = list(range(1000))
+    rnd.shuffle(order)
+    edges = list(zip(order, order[1:])) + [(2000, i) for i in range(2001, 2300)] + [(5000, 5000), (None, 7)]
+    got = {r.node: r.comp for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert {got[i] for i in range(1000)} == {0}
+    assert {got[i] for i in range(2000, 2300)} == {2000}
+    assert got[5000] == 5000 and len(got) == 1301
