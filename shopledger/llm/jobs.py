@@ -6,10 +6,12 @@ per document, page or query, with digests where texts would be long.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import archive, mixing
+from shopledger.llm import archive, mixing, quality, subwords
 from shopledger.llm.licences import scan_licences
 from shopledger.llm.private_data import KINDS, find_private_data, span_list
 from shopledger.session import scratch_path
@@ -48,3 +50,23 @@ def declared_licences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.array_join("licences", ",").alias("licences"), F.size("sentences").cast("long").alias("n_sentences"),
         F.array_join("loose_ends", ",").alias("loose_ends"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labels of four fifths of the ids."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.train_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a model of words and word pieces, learned
+    from six sevenths of the ids. TOKENIZER_DIR names the folder of the vocabulary."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = subwords.train_text_model(docs.where(~held_out), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return subwords.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
