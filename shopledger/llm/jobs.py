@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import archive, mixing, quality, subwords
+from shopledger.llm import archive, decontamination, mixing, quality, subwords, vector_search
 from shopledger.llm.licences import scan_licences
 from shopledger.llm.private_data import KINDS, find_private_data, span_list
 from shopledger.session import scratch_path
@@ -70,3 +70,14 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return subwords.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark passages: (doc_id, item_id, share of the item)."""
+    return decontamination.find_copies(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = vector_search.whole_vectors(read_table(spark, folder, "embeddings"))
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
