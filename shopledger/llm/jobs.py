@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopledger.llm import archive, decontamination, mixing, quality, subwords, vector_search
 from shopledger.llm.licences import scan_licences
+from shopledger.llm.near_duplicates import near_duplicate_groups
 from shopledger.llm.private_data import KINDS, find_private_data, span_list
 from shopledger.session import scratch_path
 from shopledger.sources.tables import read_table
@@ -81,3 +82,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     vectors = vector_search.whole_vectors(read_table(spark, folder, "embeddings"))
     return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, and the one to keep."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
