@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import archive, decontamination, mixing, quality, subwords, vector_search
+from shopledger.llm import archive, decontamination, mixing, quality, substrings, subwords, vector_search
 from shopledger.llm.licences import scan_licences
 from shopledger.llm.near_duplicates import near_duplicate_groups
 from shopledger.llm.private_data import KINDS, find_private_data, span_list
@@ -88,3 +88,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and the one to keep."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that earlier ones have."""
+    return substrings.remove_repeats(read_table(spark, folder, "documents")).drop("text")

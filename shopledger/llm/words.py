@@ -45,6 +45,10 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def byte_names(data: np.ndarray) -> np.ndarray:
+    return _BYTE_VALUES[data]
+
+
 def prefix_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(total, down): bytes i to j hash to ``(total[j] - total[i]) * down[i]``, wherever they stand."""
     up, down = _power_table(len(data))
