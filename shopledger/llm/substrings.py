@@ -7,10 +7,12 @@ them between tasks takes three rounds, and what is unique leaves after each:
 
 1. Each 50-byte string belongs to its smallest 16-byte name. Neighbouring strings mostly
    share it, so a run of them is one row: about one row for 18 bytes of text.
-2. Rows are sorted by that name, then by the name of the run's whole content. A name in
-   one document only is done. A run whose content an earlier document has is covered.
-3. What is left are the edges of repeated passages. Their 50-byte strings are compared
-   one by one, by their own names.
+2. Rows are sorted by that name, then by the name of the run's whole content. A name with
+   one content is done: the first document that has it keeps it, later ones lose it.
+3. What is left are the edges of repeated passages. They are sent once more, with their
+   bytes, and sorted by name and document; their 50-byte strings get names of their own and
+   are compared one by one. A name with very many edges is dealt over several tasks, each
+   of which looks after a part of its strings.
 
 Copies within one batch of documents are settled there, before anything is sent.
 Documents are ordered by doc_id. Defined cases: missing text is empty; a document without
@@ -35,6 +37,7 @@ from shopledger.session import checkpoint_dir
 LENGTH = 50
 NAMED = 16
 CHUNK = 1 << 20
+EDGES = 100_000
 
 
 def _chunks(texts: list) -> Iterator[tuple[int, list[bytes]]]:
@@ -104,20 +107,60 @@ def _find_runs(docs: DataFrame) -> DataFrame:
         found, "name long, content long, doc_id long, start int, n int, early boolean")
 
 
-def _single_strings(edges: DataFrame) -> DataFrame:
-    """(doc_id, start, name, own) of every 50-byte string in the runs of (doc_id, text, runs)."""
+def _edge_bytes(edges: DataFrame) -> DataFrame:
+    """One row (name, parts, doc_id, start, bytes) per run of (doc_id, text, runs)."""
 
-    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            out = []
             for doc, t, runs in zip(b["doc_id"], b["text"], b["runs"]):
-                data = np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8)
-                start, n = (np.array([r[c] for r in runs], np.int64) for c in ("start", "n"))
-                at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-                total, down = prefix_hash(data)
-                own = mix((total[at + LENGTH] - total[at]) * down[at])
-                yield pd.DataFrame({"doc_id": doc, "start": at.astype(np.int32), "name": _smallest_names(data)[at].view(np.int64), "own": own.view(np.int64)})
+                raw = t.encode("utf-8", "surrogatepass")
+                out += [(r["name"], r["parts"], doc, r["start"], raw[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in runs]
+            yield pd.DataFrame(out, columns=["name", "parts", "doc_id", "start", "bytes"])
+
+    return edges.mapInPandas(cut, "name long, parts int, doc_id long, start int, bytes binary")
 
-    return edges.mapInPandas(named, "doc_id long, start int, name long, own long")
+
+def _later_strings(edges: DataFrame) -> DataFrame:
+    """(doc_id, start, n): strings that an earlier document has, as runs."""
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # strings of the name at hand that earlier batches have shown, and their first document
+        at_hand, shown, since = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for b in batches:
+            size = b["bytes"].map(len).to_numpy()
+            n = size - LENGTH + 1
+            data = np.frombuffer(b"".join(b["bytes"]), np.uint8)
+            row = np.repeat(np.arange(len(b)), n)
+            within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            at = (np.cumsum(size) - size)[row] + within
+            total, down = prefix_hash(data)
+            own = mix((total[at + LENGTH] - total[at]) * down[at])
+            mine = own % b["parts"].to_numpy(np.uint64)[row] == b["part"].to_numpy(np.uint64)[row]
+            row, within, own = row[mine], within[mine], own[mine]
+            group = b[["name", "part"]].apply(tuple, axis=1)
+            names, doc = b["name"].to_numpy()[row], b["doc_id"].to_numpy()[row]
+            if group.iloc[0] == at_hand:
+                own, doc = np.concatenate([shown, own]), np.concatenate([since, doc])
+                names = np.concatenate([np.full(len(shown), at_hand[0]), names])
+                old = len(shown)
+            else:
+                old = 0
+            _, first, which = np.unique(mix(names.view(np.uint64)) ^ own, return_index=True, return_inverse=True)
+            later = (doc > doc[first][which])[old:]
+            at_hand = group.iloc[-1]
+            last = first[names[first] == at_hand[0]]
+            shown, since = own[last], doc[last]
+            start = b["start"].to_numpy()[row[later]] + within[later]
+            of = doc[old:][later]
+            new = np.ones(len(start), bool)
+            new[1:] = (np.diff(start) != 1) | (of[1:] != of[:-1])
+            begins = np.flatnonzero(new)
+            yield pd.DataFrame({"doc_id": of[begins], "start": start[begins], "n": np.diff(np.append(begins, len(start)))})
+
+    dealt = edges.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    order = ["name", "part", "doc_id"]
+    return dealt.repartition("name", "part").sortWithinPartitions(*order).mapInPandas(compared, "doc_id long, start int, n int")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -130,16 +173,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     by_name = Window.partitionBy("name")
     runs = _find_runs(docs).withColumn("first", F.min("doc_id").over(Window.partitionBy("name", "content")))
-    runs = runs.withColumn("low", F.min("doc_id").over(by_name)).withColumn("high", F.max("doc_id").over(by_name))
+    runs = runs.withColumn("low", F.min("content").over(by_name)).withColumn("high", F.max("content").over(by_name))
+    runs = runs.withColumn("parts", (F.count("*").over(by_name) / EDGES + 1).cast("int"))
     covered = F.col("early") | (F.col("first") < F.col("doc_id"))
-    runs = runs.where(covered | (F.col("low") < F.col("high"))).select("doc_id", "start", "n", covered.alias("covered")).checkpoint()
-    texts = docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    listed = F.collect_list(F.struct("start", "n")).alias("runs")
-    edges = texts.join(runs.where("NOT covered").groupBy("doc_id").agg(listed), "doc_id").dropDuplicates(["doc_id"])
-    strings = _single_strings(edges.select("doc_id", "text", "runs")).checkpoint()
-    first = strings.groupBy("name", "own").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = strings.join(first, ["name", "own"]).where("first < doc_id").select("doc_id", "start", F.lit(1).alias("n"))
-    spans = runs.where("covered").select("doc_id", "start", "n").union(repeated).groupBy("doc_id").agg(listed)
+    runs = runs.where(covered | (F.col("low") < F.col("high"))).select(
+        "doc_id", "start", "n", covered.alias("covered"), "name", "parts").checkpoint()
+    known = docs.where("doc_id IS NOT NULL")
+    texts = known.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    open_runs = runs.where("NOT covered").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n", "name", "parts")).alias("runs"))
+    repeated = _later_strings(_edge_bytes(texts.join(open_runs, "doc_id").select("doc_id", "text", "runs")))
+    spans = runs.where("covered").select("doc_id", "start", "n").union(repeated).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -159,5 +203,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
             yield pd.DataFrame(out, columns=columns).assign(doc_id=b["doc_id"].to_numpy()).astype({"doc_id": "Int64"})
 
-    return texts.join(spans, "doc_id", "left").mapInPandas(
-        cut, "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    schema = "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    no_spans = F.lit(None).cast("array<struct<start:int,n:int>>").alias("runs")
+    return texts.join(spans, "doc_id", "left").mapInPandas(cut, schema).union(
+        docs.where("doc_id IS NULL").select("doc_id", "text", no_spans).mapInPandas(cut, schema))

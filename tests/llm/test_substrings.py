@@ -3,6 +3,9 @@
 import hashlib
 import random
 
+import pytest
+
+from shopledger.llm import substrings
 from shopledger.llm.substrings import LENGTH, remove_repeats
 
 
@@ -24,7 +27,11 @@ def _expected(rows):
     return sorted(out, key=str)
 
 
-def test_matches_a_dictionary_of_all_strings(spark):
+@pytest.mark.parametrize("edges", [100_000, 3])
+def test_matches_a_dictionary_of_all_strings(spark, monkeypatch, edges):
+    monkeypatch.setattr(substrings, "EDGES", edges)
+    # small batches, so that names go on from one batch to the next
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000 if edges > 3 else 20)
     rnd = random.Random(12)
     words = ["é", "the", "of", "übung", "tion", "re"] + ["".join(rnd.choice("abcde") for _ in range(4)) for _ in range(60)]
     text = lambda n: " ".join(rnd.choice(words) for _ in range(n))
@@ -43,6 +50,7 @@ def test_matches_a_dictionary_of_all_strings(spark):
     rows.append(rows[-1])
     rnd.shuffle(rows)
     got = remove_repeats(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n long").repartition(5)).drop("text").collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted((tuple(r) for r in got), key=str) == _expected(rows)
 
 
