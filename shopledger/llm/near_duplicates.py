@@ -39,7 +39,7 @@ BAND = 7
 REACH = 16.0  # values drawn per register and set, on average; e**-16 of registers stay empty
 SCALE = np.log(1.001)
 SLICE_SHINGLES = 2_000_000
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 
 
 def shingle_sets(texts: list, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -36,7 +36,7 @@ from shopledger.session import checkpoint_dir
 
 LENGTH = 50
 NAMED = 16
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 EDGES = 100_000
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -37,7 +37,7 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n of the hash base and of its inverse modulo 2**64."""
     have = _powers.get("up")
     if have is None or len(have) <= n:
-        size = max(n + 1, CHUNK_BYTES * 2)
+        size = 1 << max(n + 1, CHUNK_BYTES).bit_length()
         for key, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             out = np.full(size, base, dtype=np.uint64)
             out[0] = 1
