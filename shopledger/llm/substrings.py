@@ -38,6 +38,7 @@ LENGTH = 50
 NAMED = 16
 CHUNK = 1 << 18
 EDGES = 100_000
+LONGEST = (1 << 16) - 1
 
 
 def _chunks(texts: list) -> Iterator[tuple[int, list[bytes]]]:
@@ -78,13 +79,19 @@ def _runs(raws: list[bytes]) -> tuple[np.ndarray, ...]:
     new[1:] = (name[1:] != name[:-1]) | (text[1:] != text[:-1]) | ~inside[:-1]
     start = np.flatnonzero(new & inside)
     stop = np.minimum(np.append(np.flatnonzero(new), len(name))[np.searchsorted(np.flatnonzero(new), start) + 1], ends[text[start]] - LENGTH + 1)
+    pieces = (stop - start + LONGEST - 1) // LONGEST
+    order = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start, stop = np.repeat(start, pieces) + order * LONGEST, np.repeat(stop, pieces)
+    stop = np.minimum(stop, start + LONGEST)
     total, down = prefix_hash(data)
     content = mix((total[stop + LENGTH - 1] - total[start]) * down[start] + (stop - start).astype(np.uint64))
     return text[start], start - begins[text[start]], stop - start, name[start], content
 
 
 def _find_runs(docs: DataFrame) -> DataFrame:
-    """(name, content, doc_id, start, n, early); ``early`` if the batch holds an earlier copy."""
+    """(name, content, doc_id, place) of all runs. ``content`` has 48 bits of the content's
+    name and 16 bits of the number of strings; ``place`` is twice the start, plus 1 if the
+    batch holds an earlier copy. This table is the largest to be sent, so it is narrow."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -100,11 +107,11 @@ def _find_runs(docs: DataFrame) -> DataFrame:
             early = doc > doc[new][np.cumsum(new) - 1] if len(doc) else np.zeros(0, bool)
             # settled rows go anywhere, so that a frequent passage sends one row per batch
             name = np.where(early, mix(content + doc.astype(np.uint64)), name)
-            yield pd.DataFrame({"name": name.view(np.int64), "content": content.view(np.int64), "doc_id": doc,
-                                "start": start.astype(np.int32), "n": n.astype(np.int32), "early": early})
+            yield pd.DataFrame({"name": name.view(np.int64), "content": (content & ~np.uint64(LONGEST) | n.astype(np.uint64)).view(np.int64),
+                                "doc_id": doc, "place": 2 * start + early})
 
     return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(
-        found, "name long, content long, doc_id long, start int, n int, early boolean")
+        found, "name long, content long, doc_id long, place long")
 
 
 def _edge_bytes(edges: DataFrame) -> DataFrame:
@@ -175,9 +182,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = _find_runs(docs).withColumn("first", F.min("doc_id").over(Window.partitionBy("name", "content")))
     runs = runs.withColumn("low", F.min("content").over(by_name)).withColumn("high", F.max("content").over(by_name))
     runs = runs.withColumn("parts", (F.count("*").over(by_name) / EDGES + 1).cast("int"))
-    covered = F.col("early") | (F.col("first") < F.col("doc_id"))
+    runs = runs.withColumn("start", F.shiftright("place", 1).cast("int")).withColumn("n", F.col("content").bitwiseAND(LONGEST).cast("int"))
+    covered = (F.col("place") % 2 == 1) | (F.col("first") < F.col("doc_id"))
     runs = runs.where(covered | (F.col("low") < F.col("high"))).select(
-        "doc_id", "start", "n", covered.alias("covered"), "name", "parts").checkpoint()
+        "doc_id", "start", "n", covered.alias("covered"),
+        F.when(~covered, F.col("name")).alias("name"), "parts").checkpoint()
     known = docs.where("doc_id IS NOT NULL")
     texts = known.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
     open_runs = runs.where("NOT covered").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n", "name", "parts")).alias("runs"))

@@ -37,12 +37,12 @@ def test_matches_a_dictionary_of_all_strings(spark, monkeypatch, edges):
     text = lambda n: " ".join(rnd.choice(words) for _ in range(n))
     passages = [text(rnd.randrange(8, 40)) for _ in range(12)]
     rows = [(1, None), (2, ""), (3, "x" * 49), (4, "x" * 49), (5, "x" * 50), (6, "x" * 400), (7, "x" * 50 + "y"), (None, passages[0])]
-    rows += [(8, "ab " * 900), (9, "ba " * 500 + "c")]
+    rows += [(8, "ab " * 900), (9, "ba " * 500 + "c"), (10, "z" * 150_000), (11, "y" + "z" * 80_000)]
     for d in range(20, 220):
         parts = [rnd.choice([text(rnd.randrange(1, 60)), rnd.choice(passages)]) for _ in range(rnd.randrange(1, 6))]
         t = "\n".join(parts)
         if rnd.random() < 0.3:  # an edited copy of an earlier document
-            t = list(rnd.choice(rows[10:] or rows)[1] or "q")
+            t = list(rnd.choice(rows[12:] or rows)[1] or "q")
             for _ in range(rnd.randrange(4)):
                 t[rnd.randrange(len(t))] = "#"
             t = "".join(t)
