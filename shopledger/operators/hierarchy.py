@@ -21,7 +21,7 @@ from shopledger.session import checkpoint_dir
 ROOT, MISSING = "root", "missing_manager"
 
 
-def resolve_chains(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(employees: DataFrame) -> DataFrame:
     """Per employee: employee_id, status ('root' when it reaches a top manager,
     'missing_manager', or 'cycle') and level (reached employees only)."""
     spark = employees.sparkSession
@@ -42,7 +42,7 @@ def resolve_chains(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
         .checkpoint()
     )
     resolved_before = state.filter(F.col("status").isNotNull()).count()
-    for _ in range(max_rounds):
+    while True:
         open_ = state.filter(F.col("status").isNull())
         target = state.select(
             F.col("employee_id").alias("_tid"),

@@ -41,7 +41,6 @@ JOIN stores s ON s.store_id = o.store_id
 JOIN {_LINES} l ON l.order_id = o.order_id
 WHERE o.order_date >= DATE '2024-01-01' AND o.order_date < DATE '2024-02-01'
 GROUP BY s.name
-HAVING COUNT(l.price * l.quantity) > 0
 ORDER BY monthly_revenue DESC NULLS FIRST, store_name
 """
 

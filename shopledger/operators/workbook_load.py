@@ -88,7 +88,6 @@ def decide_workbooks(
     order_lines: DataFrame,
     orders: DataFrame,
     products: DataFrame,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """(path, rank, line_count, accepted, reasons) for every workbook."""
     spark = workbooks.sparkSession
@@ -125,7 +124,7 @@ def decide_workbooks(
     )
     # status: None undecided, True accepted, False refused
     status = base.select("rank", F.when(F.size("reasons") > 0, F.lit(False)).alias("accepted"), "reasons").checkpoint()
-    for _ in range(max_rounds):
+    while True:  # each round decides at least the first open workbook
         open_ranks = status.filter(F.col("accepted").isNull() | F.col("accepted")).select("rank", "accepted")
         if status.filter(F.col("accepted").isNull()).isEmpty():
             break
