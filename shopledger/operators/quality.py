@@ -134,7 +134,8 @@ def check_foreign_keys(db: dict[str, DataFrame], references=schema.REFERENCES) -
     for ref in references:
         t = schema.table(ref.child)
         child = _one_copy(ref.child, db[ref.child]).filter(F.col(ref.column).isNotNull())
-        parent_keys = db[ref.parent].select(F.col(ref.parent_column).alias(ref.column)).distinct()
+        # repeated parent keys do no harm here, and without a distinct() Spark can split a hot reference
+        parent_keys = db[ref.parent].select(F.col(ref.parent_column).alias(ref.column))
         orphans = child.join(parent_keys, ref.column, "left_anti")
         out.append(
             orphans.select(
