@@ -32,13 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shopledger.llm.words import byte_names, mix, prefix_hash
-from shopledger.session import checkpoint_dir
+from shopledger.session import scratch_path
 
 LENGTH = 50
 NAMED = 16
 CHUNK = 1 << 18
 EDGES = 100_000
 LONGEST = (1 << 16) - 1
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _chunks(texts: list) -> Iterator[tuple[int, list[bytes]]]:
@@ -170,13 +171,25 @@ def _later_strings(edges: DataFrame) -> DataFrame:
     return dealt.repartition("name", "part").sortWithinPartitions(*order).mapInPandas(compared, "doc_id long, start int, n int")
 
 
+def _write_runs(runs: DataFrame, path: str) -> DataFrame:
+    """``runs`` as a written table. Their shuffle is the largest of all, and nothing needs it
+    once they are written, so Spark is asked to delete its files then."""
+    spark = runs.sparkSession
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        runs.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.parquet(path)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, text, n_bytes, n_removed, n_spans, kept_sha256) of each row of ``docs``
     (doc_id, text): ``text`` without the bytes that lie in a 50-byte string which also
     starts in a document with a smaller id. Where a cut splits a character, what is left of
     it reads as a replacement character; the digest is that of the exact bytes."""
     spark = docs.sparkSession
-    checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     by_name = Window.partitionBy("name")
     runs = _find_runs(docs).withColumn("first", F.min("doc_id").over(Window.partitionBy("name", "content")))
@@ -186,7 +199,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     covered = (F.col("place") % 2 == 1) | (F.col("first") < F.col("doc_id"))
     runs = runs.where(covered | (F.col("low") < F.col("high"))).select(
         "doc_id", "start", "n", covered.alias("covered"),
-        F.when(~covered, F.col("name")).alias("name"), "parts").checkpoint()
+        F.when(~covered, F.col("name")).alias("name"), "parts")
+    runs = _write_runs(runs, scratch_path(spark, "passage_runs"))
     known = docs.where("doc_id IS NOT NULL")
     texts = known.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
     open_runs = runs.where("NOT covered").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n", "name", "parts")).alias("runs"))
