@@ -91,31 +91,31 @@ def unreachable_employees(employees: DataFrame) -> DataFrame:
 def reporting_chain_sizes(employees: DataFrame) -> DataFrame:
     """Direct and total reports of every reached employee.
 
-    Totals roll up one level per round from the deepest level: a parent's total
-    is the sum over its children of (1 + child's total). Each round touches only
-    one level's rows; the number of rounds is the depth of the tree."""
+    ``size`` counts an employee and those fewer than h levels below, and ``anc`` is
+    the manager h levels up. Adding the sizes of all who point to an employee
+    doubles h, so a tree of depth d takes about log2(d) rounds."""
     tree = employee_hierarchy(employees).select("employee_id", "manager_id", "level").checkpoint()
-    levels = tree.groupBy("level").count().orderBy(F.col("level").desc()).collect()
-    spark = employees.sparkSession
-    rolled = spark.createDataFrame([], "employee_id long, direct_reports long, total_reports long")
-    below = spark.createDataFrame([], "manager_id long, direct_reports long, total_reports long")
-    for row in levels:
-        k = row["level"]
-        at_k = tree.filter(F.col("level") == k).join(
-            below.withColumnRenamed("manager_id", "employee_id"), "employee_id", "left"
-        ).select(
-            "employee_id",
-            "manager_id",
-            F.coalesce("direct_reports", F.lit(0)).cast("long").alias("direct_reports"),
-            F.coalesce("total_reports", F.lit(0)).cast("long").alias("total_reports"),
-        ).checkpoint()
-        rolled = rolled.unionByName(at_k.select("employee_id", "direct_reports", "total_reports"))
-        below = (
-            at_k.filter(F.col("manager_id").isNotNull())
-            .groupBy("manager_id")
-            .agg(
-                F.count(F.lit(1)).cast("long").alias("direct_reports"),
-                F.sum(F.col("total_reports") + 1).cast("long").alias("total_reports"),
+    state = tree.select("employee_id", F.col("manager_id").alias("anc"), F.lit(1).cast("long").alias("size"))
+    while not state.filter(F.col("anc").isNotNull()).isEmpty():
+        below = state.filter(F.col("anc").isNotNull()).groupBy("anc").agg(F.sum("size").alias("_below"))
+        above = state.select(F.col("employee_id").alias("anc"), F.col("anc").alias("_next"))
+        state = (
+            state.join(below.withColumnRenamed("anc", "employee_id"), "employee_id", "left")
+            .join(above, "anc", "left")
+            .select(
+                "employee_id", F.col("_next").alias("anc"), (F.col("size") + F.coalesce("_below", F.lit(0))).alias("size")
             )
+            .checkpoint()
         )
-    return tree.select("employee_id", "level").join(rolled, "employee_id", "inner")
+    direct = tree.groupBy(F.col("manager_id").alias("employee_id")).agg(F.count(F.lit(1)).alias("_direct"))
+    return (
+        tree.select("employee_id", "level")
+        .join(direct, "employee_id", "left")
+        .join(state, "employee_id")
+        .select(
+            "employee_id",
+            "level",
+            F.coalesce("_direct", F.lit(0)).cast("long").alias("direct_reports"),
+            (F.col("size") - 1).alias("total_reports"),
+        )
+    )

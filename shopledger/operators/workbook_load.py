@@ -43,11 +43,12 @@ def workbook_order(workbooks: DataFrame) -> DataFrame:
 def static_reasons(decoded: DataFrame, order_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per workbook path: the array of reasons that refuse it on its own."""
     d = decoded
+    is_line = F.col("row_number").isNotNull()  # else it stands for a header without lines
     line_reasons = F.array(
         F.when(F.size("unknown_columns") > 0, F.lit("unknown_column")),
         F.when(F.col("bad_cells") > 0, F.lit("unreadable_cell")),
-        F.when(F.col("order_item_id").isNull(), F.lit("null_order_item_id")),
-        F.when(F.col("quantity").isNull() | (F.col("quantity") <= 0), F.lit("bad_quantity")),
+        F.when(is_line & F.col("order_item_id").isNull(), F.lit("null_order_item_id")),
+        F.when(is_line & (F.col("quantity").isNull() | (F.col("quantity") <= 0)), F.lit("bad_quantity")),
         F.when(F.col("price") < 0, F.lit("negative_price")),
     )
     own = d.select("path", F.filter(line_reasons, lambda x: x.isNotNull()).alias("_r"))
@@ -89,11 +90,12 @@ def decide_workbooks(
     orders: DataFrame,
     products: DataFrame,
 ) -> DataFrame:
-    """(path, rank, line_count, accepted, reasons) for every workbook."""
+    """(path, rank, line_count, accepted, reasons) for every workbook. ``decoded`` comes
+    from ``decode_with_headers``, so that headers without lines are judged too."""
     spark = workbooks.sparkSession
     checkpoint_dir(spark)
     ranks = workbook_order(workbooks)
-    counts = decoded.groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("line_count"))
+    counts = decoded.groupBy("path").agg(F.count("row_number").cast("int").alias("line_count"))
     static = static_reasons(decoded, order_lines, orders, products)
     base = (
         ranks.join(counts, "path", "left")
