@@ -44,3 +44,10 @@ def test_long_chain_resolves(spark):
     rows = [(1, "r", "x", None, None, None, None)] + [(i, "e", "x", None, None, None, i - 1) for i in range(2, 300)]
     got = {r.employee_id: r.level for r in hierarchy.employee_hierarchy(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {i: i - 1 for i in range(1, 300)}
+
+
+def test_chain_sizes_of_a_deep_tree(spark):
+    rows = [(1, "r", "x", None, None, None, None)] + [(i, "e", "x", None, None, None, i - 1) for i in range(2, 1001)]
+    got = {r.employee_id: (r.level, r.direct_reports, r.total_reports)
+           for r in hierarchy.reporting_chain_sizes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: (i - 1, int(i < 1000), 1000 - i) for i in range(1, 1001)}
