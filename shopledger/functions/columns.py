@@ -71,12 +71,6 @@ def scale_money(col: str | Column, factor: float | str | Decimal) -> Column:
     return (c * F.lit(Decimal(str(factor)))).cast(MONEY)
 
 
-def money_sum(col: str | Column) -> Column:
-    """Sum of money values as decimal(20,2)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c).cast(MONEY_SUM)
-
-
 def line_amount(price: str = "price", quantity: str = "quantity") -> Column:
     """price x quantity (decimal(21,2)); NULL when either side is NULL.
 

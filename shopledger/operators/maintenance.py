@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shopledger import schema
 from shopledger.functions.columns import as_date, scale_money, years_before
 from shopledger.functions.ids import sequential_ids
+from shopledger.sources.tables import stage
 
 # ---- requests ------------------------------------------------------------
 
@@ -130,9 +131,11 @@ def cascade_delete(db: dict[str, DataFrame], table: str, doomed_keys: DataFrame)
     table t (a single ``key`` column), survivors[t] the remaining rows of every
     table that lost rows. Set-NULL and blocking edges are not applied here (see
     :func:`set_null` and :func:`delete_blockers`). Children are visited parent
-    first, so a child with two cascading parents loses the union."""
+    first, so a child with two cascading parents loses the union. Each set of doomed
+    keys is computed once and staged."""
     key = schema.table(table).key
-    removed = {table: doomed_keys.select(F.col(key).alias("key")).filter(F.col("key").isNotNull()).distinct()}
+    first = doomed_keys.select(F.col(key).alias("key")).filter(F.col("key").isNotNull()).distinct()
+    removed = {table: stage(first, f"doomed_{table}")}
     frontier = [table]
     while frontier:
         parent = frontier.pop(0)
@@ -144,9 +147,8 @@ def cascade_delete(db: dict[str, DataFrame], table: str, doomed_keys: DataFrame)
             hit = child.join(
                 removed[parent].withColumnRenamed("key", ref.column), ref.column, "left_semi"
             ).select(F.col(ck).alias("key"))
-            removed[ref.child] = (
-                removed[ref.child].unionByName(hit).distinct() if ref.child in removed else hit.distinct()
-            )
+            hit = removed[ref.child].unionByName(hit) if ref.child in removed else hit
+            removed[ref.child] = stage(hit.distinct(), f"doomed_{ref.child}")
             if ref.child not in frontier:
                 frontier.append(ref.child)
     survivors = {}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopledger import schema
 from shopledger.functions.columns import key_text
+from shopledger.sources.tables import stage
 
 NOT_NULL_TABLES = ["stores", "employees", "customers", "suppliers", "products", "store_orders", "payments", "shipments"]
 KEY_TABLES = [
@@ -232,13 +233,9 @@ def row_rule_flags(name: str, df: DataFrame, db: dict[str, DataFrame]) -> DataFr
         labels.append(F.when(F.col(f"_u_{c}").isNotNull(), F.lit(f"unique:{c}")))
     for i, ref in enumerate(schema.references_from(name)):
         flag = f"_fk{i}"
-        parent_keys = (
-            db[ref.parent]
-            .select(F.col(ref.parent_column).alias(f"_pk{i}"))
-            .filter(F.col(f"_pk{i}").isNotNull())
-            .distinct()
-            .withColumn(flag, F.lit(True))
-        )
+        keys = db[ref.parent].select(F.col(ref.parent_column).alias(f"_pk{i}")).filter(F.col(f"_pk{i}").isNotNull())
+        # staged, so that Spark can split a parent that very many rows refer to
+        parent_keys = stage(keys.distinct(), "parent_keys").withColumn(flag, F.lit(True))
         x = x.join(parent_keys, x[ref.column] == parent_keys[f"_pk{i}"], "left").drop(f"_pk{i}")
         labels.append(
             F.when(F.col(ref.column).isNotNull() & F.col(flag).isNull(), F.lit(f"foreign_key:{ref.column}"))

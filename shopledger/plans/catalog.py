@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopledger import schema
 from shopledger.operators import reports
+from shopledger.operators.maintenance import add_column
 from shopledger.plans.common import output_dir, write_version
 from shopledger.sources.tables import load, table_path
 
@@ -34,7 +34,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def bootstrap_retail_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Declare the eleven tables, creating only the missing ones (empty, in the
-    output folder), adding employees.hire_date if absent, and report the
+    output folder), writing employees with a hire_date column if it has none, and report the
     resulting catalog: one row per column with its type and whether required."""
     out = output_dir(spark, "bootstrap_retail_tables", out_dir)
     rows = []
@@ -51,7 +51,10 @@ def bootstrap_retail_tables(spark: SparkSession, folder: str, out_dir: str | Non
             fields = spark.read.parquet(created).schema.fields
         names = [f.name for f in fields]
         if name == "employees" and "hire_date" not in names:
-            fields = list(fields) + [T.StructField("hire_date", T.DateType(), True)]
+            employees = add_column(spark.read.parquet(src), "hire_date", "date")
+            if not _exists(spark, created):
+                employees.write.parquet(created)
+            fields = employees.schema.fields
         declared_required = {c.name for c in t.columns if c.required}
         for i, f in enumerate(fields, start=1):
             rows.append((name, f.name, i, f.dataType.simpleString(), f.name in declared_required))
@@ -92,8 +95,9 @@ def cluster_by(df: DataFrame, columns: list, path: str, partitions: int | None =
     file holds one contiguous, non-overlapping key range: Parquet min/max
     statistics then let a lookup skip every other file."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    df.repartitionByRange(n, *columns).sortWithinPartitions(*columns).write.parquet(path)
+    # without a fixed count Spark merges small ranges, so files follow the size of the data
+    count = [partitions] if partitions else []
+    df.repartitionByRange(*count, *columns).sortWithinPartitions(*columns).write.parquet(path)
     return spark.read.parquet(path)
 
 

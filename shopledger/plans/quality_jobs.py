@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import quality
 from shopledger.plans.common import output_dir, write_version
-from shopledger.sources.tables import load
+from shopledger.sources.tables import load, stage
 
 VALIDATED_TABLES = [
     "stores",
@@ -65,7 +65,8 @@ def validate_and_quarantine(spark: SparkSession, folder: str, out_dir: str | Non
     db = load(spark, folder, *VALIDATED_TABLES)
     results = []
     for name in VALIDATED_TABLES:
-        flagged = write_version(quality.row_rule_flags(name, quality.collapse_copies(name, db[name]), db), f"{out}/flagged", name)
+        rows = stage(quality.collapse_copies(name, db[name]), name)
+        flagged = write_version(quality.row_rule_flags(name, rows, db), f"{out}/flagged", name)
         valid, quarantined = quality.split_flagged(name, flagged)
         v = write_version(valid, f"{out}/valid", name)
         q = write_version(quarantined, f"{out}/quarantine", name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger import schema
+from shopledger.session import scratch_path
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,22 +22,10 @@ def load(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, folder, n) for n in names}
 
 
-def table_scan(db: dict[str, DataFrame], name: str) -> DataFrame:
-    """Every row of a table or registered view."""
-    if name in db:
-        return db[name]
-    logical = {t.logical_name: t.name for t in schema.TABLES.values() if t.logical_name}
-    if name in logical and logical[name] in db:
-        return db[logical[name]]
-    raise KeyError(f"unknown table {name}")
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a table to a new folder. Overwriting a folder the plan still reads
-    would corrupt it, so the default refuses an existing path."""
-    df.write.mode(mode).parquet(path)
-    return path
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], schema.table(name).struct)
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back, for results
+    that several later steps use. Spark knows the size of what it reads back, so it
+    broadcasts small results and can split the hot keys of joins with large ones."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

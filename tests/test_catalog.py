@@ -31,3 +31,15 @@ def test_products_clustered_by_name(spark, data_dir, sub):
     ranges = file_ranges(f"{out}/products", "name")
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi < lo
+
+
+def test_bootstrap_adds_hire_date_and_missing_tables(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    employees = spark.read.parquet(f"{data_dir}/sf0.001/employees.parquet").drop("hire_date")
+    employees.write.parquet(f"{work}/in/employees.parquet")
+    columns = catalog.bootstrap_retail_tables(spark, f"{work}/in", f"{work}/out").collect()
+    assert len({r.table_name for r in columns}) == 11
+    assert ("employees", "hire_date", "date") in {(r.table_name, r.column_name, r.data_type) for r in columns}
+    written = spark.read.parquet(f"{work}/out/employees.parquet")
+    assert written.count() == employees.count() and written.where("hire_date IS NOT NULL").isEmpty()
+    assert spark.read.parquet(f"{work}/out/products.parquet").isEmpty()
