@@ -13,8 +13,9 @@ union are the larger ones, so sketches merge.
    each overlap; pairs that may reach the threshold are checked on their full sets. Pairs
    already connected need no check. Nothing is written per pair but confirmed links.
 4. Large areas are cut into slices that fit a task. First one member per connected group
-   visits the other slices, which joins most groups; then all members outside the area's
-   largest group do. No pair across slices is left out, and none is checked for nothing.
+   and slice meets all others, which joins most groups; then what is left outside the
+   area's largest group does. A task compares two slices at a time, however large the area
+   and however few of its members are alike, and no pair across slices is left out.
 
 Shingle and set names have 64 bits. Defined cases: a text without words has an empty set
 and no links; with fewer words than a shingle the whole text is one; rows that repeat or
@@ -142,14 +143,15 @@ def _may_link(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray,
 
 
 def link_sets(sets: list[np.ndarray], group: np.ndarray, visitor: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect everything the visitors are connected to among ``sets``. ``group``
-    numbers what is connected already. Members most typical of all go first, as they have
-    most links; a pair is looked at once and only while its two groups are apart."""
+    """Links that connect everything the visitors are connected to among the other ``sets``,
+    or among themselves if there are no others. ``group`` numbers what is connected already.
+    Members most typical of all go first, as they have most links; a pair is looked at once
+    and only while its two groups are apart."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
     registers = sketch(np.concatenate(sets), np.repeat(np.arange(n), sizes), sizes)
     middle = np.sort(registers, axis=0)[n // 2]
     typical = (np.abs(registers.astype(np.int32) - middle) < 50).sum(axis=1)
-    group, done, links = group.copy(), np.zeros(n, bool), []
+    group, done, links = group.copy(), visitor & ~visitor.all(), []
     least = max(percent / 100 - 0.12, 0.01)
     for v in np.lexsort((-typical, ~visitor))[: visitor.sum()]:
         others = np.flatnonzero(~done & (group != group[v]) & (100 * np.minimum(sizes, sizes[v]) >= percent * np.maximum(sizes, sizes[v])))
@@ -200,11 +202,22 @@ def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.drop("comp").join(comps, "node", "left").withColumn("comp", F.coalesce("now", "node")).drop("now")
 
 
-def _to_other_slices(members: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Members as hosts, and each visitor in every slice of its area but its own."""
-    away = visitors.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).where("to <> slice")
-    return members.withColumn("visitor", F.lit(False)).unionByName(
-        away.withColumn("slice", F.col("to")).drop("to").withColumn("visitor", F.lit(True)))
+def _pairs_of_slices(members: DataFrame) -> DataFrame:
+    """Members (area, node, comp, visitor, shingles) dealt into slices of visitors and slices
+    of others, with a row for each pair of slices they take part in. Every visitor meets all
+    members of its area; ``slice`` numbers the pair, and its first slice visits the second."""
+    load = F.length("shingles") / 8 + REGISTERS
+    count = lambda which: (F.sum(F.when(which, load)) / SLICE_SHINGLES + 1).cast("int")
+    counts = members.groupBy("area").agg(
+        count(F.col("visitor")).alias("visiting"), F.coalesce(count(~F.col("visitor")), F.lit(0)).alias("resting"))
+    place = F.xxhash64("node", F.lit("pairs"))
+    own = F.when(F.col("visitor"), F.pmod(place, "visiting")).otherwise(F.col("visiting") + F.pmod(place, "resting"))
+    every = F.col("visiting") + F.col("resting")
+    dealt = members.join(counts.where("visiting > 0"), "area").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.when(F.col("visitor"), every).otherwise(F.col("visiting")) - 1)))
+    low = F.least("own", "other")
+    return dealt.select("area", (low * every + F.greatest("own", "other")).alias("slice"), "node", "comp",
+                        (F.col("own") == low).alias("visitor"), "shingles")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -218,7 +231,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     near = bands.join(shared, "band").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
     areas = connected_components(near).select("node", F.col("comp").alias("area")).join(nodes, "node")
-    slices = areas.groupBy("area").agg((F.sum("size") / SLICE_SHINGLES + 1).cast("int").alias("slices"))
+    slices = areas.groupBy("area").agg((F.sum(F.col("size") + REGISTERS) / SLICE_SHINGLES + 1).cast("int").alias("slices"))
     areas = areas.join(slices, "area").withColumn("slice", F.pmod(F.xxhash64("node"), "slices").cast("int")).drop("size").checkpoint()
 
     def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -237,14 +250,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     split = members.where("slices > 1")
     if not split.isEmpty():
         one = Window.partitionBy("area", "slice", "comp").orderBy("node")
-        hosts = _with_groups(split, links).checkpoint()
-        envoys = hosts.withColumn("n", F.row_number().over(one)).where("n = 1").drop("n")
-        links = links.union(_link(_to_other_slices(hosts, envoys), percent)).checkpoint()
-        hosts = _with_groups(split, links).checkpoint()
-        sizes = hosts.groupBy("area", "comp").count()
+        grouped = _with_groups(split, links).withColumn("visitor", F.row_number().over(one) == 1).checkpoint()
+        links = links.union(_link(_pairs_of_slices(grouped), percent)).checkpoint()
+        # the visitors have met everyone
+        rest = _with_groups(grouped.where("NOT visitor"), links).checkpoint()
+        sizes = rest.groupBy("area", "comp").count()
         largest = sizes.groupBy("area").agg(F.max_by("comp", F.struct("count", "comp")).alias("largest"))
-        outside = hosts.join(largest, "area").where("comp <> largest").drop("largest")
-        links = links.union(_link(_to_other_slices(hosts, outside), percent)).checkpoint()
+        rest = rest.join(largest, "area").withColumn("visitor", F.col("comp") != F.col("largest"))
+        links = links.union(_link(_pairs_of_slices(rest), percent)).checkpoint()
     comps = connected_components(links)
     grouped = nodes.join(comps, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
     firsts = grouped.groupBy("comp").agg(F.min("first").alias("component_id"))

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopledger.llm import near_duplicates
 from shopledger.llm.near_duplicates import near_duplicate_groups
@@ -53,6 +54,28 @@ def test_groups_match_all_pairs(spark, rows, monkeypatch, slice_size, words, per
     assert sorted(tuple(r) for r in near_duplicate_groups(df, words, percent).collect()) == _groups(rows, words, percent)
 
 
+def test_tasks_stay_small_where_many_texts_share_a_template(spark, monkeypatch):
+    rnd = random.Random(4)
+    word = lambda: "".join(rnd.choice("abcdefghij") for _ in range(5))
+    template = [word() for _ in range(300)]
+    rows = []
+    for d in range(1, 121):  # about 0.7 alike, so that nearly all share a band and few are linked
+        at = rnd.randrange(300)
+        rows.append((d, " ".join((template[at:] + template[:at])[:250] + [word() for _ in range(20)])))
+    monkeypatch.setattr(near_duplicates, "SLICE_SHINGLES", 5000)
+    link, largest = near_duplicates._link, []
+
+    def watched(members, percent):
+        held = members.groupBy("area", "slice").agg(F.sum(F.length("shingles") / 8).alias("n"))
+        largest.append(held.agg(F.max("n")).first()[0] or 0)
+        return link(members, percent)
+
+    monkeypatch.setattr(near_duplicates, "_link", watched)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in near_duplicate_groups(df, 3, 85).collect()) == _groups(rows, 3, 85)
+    assert len(largest) == 3 and max(largest) < 3.5 * 5000, largest
+
+
 def test_missing_and_repeated_ids_and_empty_table(spark):
     rows = [(None, "a b c d e f"), (5, "a b c d e f"), (5, "a b c d e f"), (None, None), (None, "only here")]
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
