@@ -49,11 +49,26 @@ NAMES = {
     "Unlicense": ["unlicense"],
     "Zlib": ["zlib license"],
 }
+# the GNU notices put the publisher between a licence's name and its version
+for _key, _name, _version in [("AGPL-3.0", "affero general", "3"), ("GPL-2.0", "general", "2"), ("GPL-3.0", "general", "3"),
+                              ("LGPL-2.1", "lesser general", "2 1"), ("LGPL-3.0", "lesser general", "3")]:
+    NAMES[_key] += [f"gnu {_name} public license as published by the free software foundation {either}version {_version} of the license"
+                    for either in ("either ", "")]
 # how a notice points at a licence, before its name
 POINTERS = (
     r"(?:licen[sc]ed|released|distributed|available|provided|published|covered|redistribute it and or modify it) "
     r"(?:under|by)|under the terms of|subject to the terms of|spdx license identifier|licen[sc]e"
 )
+# titles of full licence texts, which end with their date
+TITLES = {
+    "AGPL-3.0": "gnu affero general public license version 3 19 november 2007",
+    "Apache-2.0": "apache license version 2 0 january 2004",
+    "BSL-1.0": "boost software license version 1 0 august 17th 2003",
+    "GPL-2.0": "gnu general public license version 2 june 1991",
+    "GPL-3.0": "gnu general public license version 3 29 june 2007",
+    "LGPL-2.1": "gnu lesser general public license version 2 1 february 1999",
+    "LGPL-3.0": "gnu lesser general public license version 3 29 june 2007",
+}
 # sentences of full licence texts: identifier and normalised words
 SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
@@ -72,10 +87,13 @@ SENTENCES = {
     "apache_as_is": "distributed under the license is distributed on an as is basis without warranties or conditions of any kind",
     "gpl_hope": "is distributed in the hope that it will be useful but without any warranty",
     "gpl_copy": "you should have received a copy of the gnu general public license along with this program",
+    "lgpl_copy": "you should have received a copy of the gnu lesser general public license along with this library",
+    "agpl_copy": "you should have received a copy of the gnu affero general public license along with this program",
     "public_domain": "this is free and unencumbered software released into the public domain",
     "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
     "zlib_as_is": "this software is provided as is without any express or implied warranty",
     "zlib_origin": "the origin of this software must not be misrepresented",
+    **{f"title:{k}": v for k, v in TITLES.items()},
 }
 # ordered rules: a run of identifiers and the licence it stands for
 RULES = [
@@ -87,17 +105,27 @@ RULES = [
     (["boost_grant"], "BSL-1.0"),
     (["zlib_as_is", "zlib_origin"], "Zlib"),
     (["public_domain"], "Unlicense"),
+    *[([f"title:{k}"], k) for k in TITLES],
     *[([f"ref:{k}", *more], k) for k in NAMES for more in (
-        ["apache_comply", "apache_copy", "apache_as_is"], ["gpl_hope", "gpl_copy"], ["gpl_hope"], [])],
+        ["apache_comply", "apache_copy", "apache_as_is"], ["gpl_hope", "gpl_copy"], ["gpl_hope", "lgpl_copy"],
+        ["gpl_hope", "agpl_copy"], ["gpl_hope"], [])],
 ]
 # every known sentence and pointer holds one of these
 SIGNS = r"(?i)licen[sc]|permission|redistribution|warrant|public domain|endorse or|GNU|misrepresented|under the terms|released under|distributed under|available under|provided under|published under|covered by|released by"
 
 
+def _any_name() -> str:
+    return "|".join(sorted((n for v in NAMES.values() for n in v), key=len, reverse=True))
+
+
 def _sentence_pattern() -> str:
-    names = sorted((n for v in NAMES.values() for n in v), key=len, reverse=True)
-    texts = sorted(SENTENCES.values(), key=len, reverse=True)
-    return rf"(?<= )(?:{'|'.join(texts)}|(?:{POINTERS}) (?:terms of )?(?:the |a |an )?(?:terms of the )?(?:{'|'.join(names)}))(?= )"
+    """A sentence of a licence text, or a pointer with the one or more names it offers. After
+    "either of" a few words, such as a link, may stand between the names."""
+    texts = "|".join(sorted(SENTENCES.values(), key=len, reverse=True))
+    name, the = f"(?:{_any_name()})", "(?:the |a |an )?"
+    more = f"(?:(?: only| or later)? (?:or|and) {the}{name}(?= ))*"
+    either = rf"either (?:of )?(?:the following )?{the}{name}(?: [^ ]++){{0,15}}? {name}"
+    return rf"(?<= )(?:{texts}|(?:{POINTERS}) (?:{either}|(?:terms of )?{the}(?:terms of the )?(?:either )?{name}(?= ){more}))(?= )"
 
 
 def _normal(text: Column) -> Column:
@@ -105,19 +133,20 @@ def _normal(text: Column) -> Column:
     return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
 
 
-def _identifier(sentence: Column) -> Column:
-    """The identifier of a known sentence; a pointer's is that of the name at its end."""
-    known = {s: i for i, s in SENTENCES.items()} | {n: f"ref:{i}" for i, v in NAMES.items() for n in v}
-    table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    lead = rf"^(?:{POINTERS}) (?:terms of )?(?:the |a |an )?(?:terms of the )?"
-    return F.coalesce(F.element_at(table, sentence), F.element_at(table, F.regexp_replace(sentence, lead, "")))
+def _identifiers(sentence: Column) -> Column:
+    """The identifier of a known sentence, or those of all names that a pointer offers."""
+    table = F.create_map(*[F.lit(x) for i, s in SENTENCES.items() for x in (s, i)])
+    names = F.create_map(*[F.lit(x) for i, v in NAMES.items() for n in v for x in (n, f"ref:{i}")])
+    offered = F.regexp_extract_all(F.concat(F.lit(" "), sentence, F.lit(" ")), F.lit(rf"(?<= )(?:{_any_name()})(?= )"), F.lit(0))
+    known = F.element_at(table, sentence)
+    return F.when(known.isNotNull(), F.array(known)).otherwise(F.transform(offered, lambda n: F.element_at(names, n)))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
     """``docs`` with ``sentences`` (identifiers in order), ``licences`` (SPDX identifiers,
     sorted) and ``loose_ends`` (identifiers that no rule used)."""
     found = F.regexp_extract_all(_normal(F.col("text")), F.lit(_sentence_pattern()), F.lit(0))
-    named = F.transform(found, _identifier)
+    named = F.flatten(F.transform(found, _identifiers))
     none = F.array().cast("array<string>")
     docs = docs.withColumn("sentences", F.when(F.col("text").rlike(SIGNS), named).otherwise(none))
     ordered = sorted(RULES, key=lambda r: -len(r[0]))

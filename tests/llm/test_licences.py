@@ -10,7 +10,26 @@ MIT = """/* Copyright (c) 2020 Some Body
  * THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
  * IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
  * FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. */"""
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU %s Public License as published by
+# the Free Software Foundation, either version %s of the License, or
+# (at your option) any later version.
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+# You should have received a copy of the GNU %s Public License
+# along with this %s."""
 CASES = [
+    (GPL % ("General", "3", "General", "program"), ["GPL-3.0"], 0),
+    (GPL % ("General", "2", "General", "program"), ["GPL-2.0"], 0),
+    (GPL % ("Lesser General", "2.1", "Lesser General", "library"), ["LGPL-2.1"], 0),
+    (GPL % ("Affero General", "3", "Affero General", "program"), ["AGPL-3.0"], 0),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright", ["GPL-3.0"], 0),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"], 0),
+    ("Licensed under either of\n * Apache License, Version 2.0 (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0)\n"
+     " * MIT license (LICENSE-MIT or http://opensource.org/licenses/MIT)\nat your option.", ["Apache-2.0", "MIT"], 0),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], 0),
+    ("License: GPL-2.0-only or MIT", ["GPL-2.0", "MIT"], 0),
     (None, [], 0),
     ("", [], 0),
     ("I lost my driving licence and my permission slip.", [], 0),
