@@ -110,8 +110,6 @@ RULES = [
         ["apache_comply", "apache_copy", "apache_as_is"], ["gpl_hope", "gpl_copy"], ["gpl_hope", "lgpl_copy"],
         ["gpl_hope", "agpl_copy"], ["gpl_hope"], [])],
 ]
-# every known sentence and pointer holds one of these
-SIGNS = r"(?i)licen[sc]|permission|redistribution|warrant|public domain|endorse or|GNU|misrepresented|under the terms|released under|distributed under|available under|provided under|published under|covered by|released by"
 
 
 def _any_name() -> str:
@@ -148,7 +146,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     found = F.regexp_extract_all(_normal(F.col("text")), F.lit(_sentence_pattern()), F.lit(0))
     named = F.flatten(F.transform(found, _identifiers))
     none = F.array().cast("array<string>")
-    docs = docs.withColumn("sentences", F.when(F.col("text").rlike(SIGNS), named).otherwise(none))
+    docs = docs.withColumn("sentences", F.coalesce(named, none))
     ordered = sorted(RULES, key=lambda r: -len(r[0]))
     runs = {" ".join(ids): licence for ids, licence in ordered}
     any_rule = rf"(?<= )(?:{'|'.join(re.escape(r) for r in runs)})(?= )"

@@ -30,6 +30,9 @@ CASES = [
      " * MIT license (LICENSE-MIT or http://opensource.org/licenses/MIT)\nat your option.", ["Apache-2.0", "MIT"], 0),
     ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], 0),
     ("License: GPL-2.0-only or MIT", ["GPL-2.0", "MIT"], 0),
+    ("Released\nunder CC BY 4.0.", ["CC-BY-4.0"], 0),
+    ("Released  under\n# CC BY 4.0.", ["CC-BY-4.0"], 0),
+    ("Covered under GPLv3.", ["GPL-3.0"], 0),
     (None, [], 0),
     ("", [], 0),
     ("I lost my driving licence and my permission slip.", [], 0),
