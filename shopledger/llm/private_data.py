@@ -211,11 +211,12 @@ def span_list(spans: Column) -> Column:
 
 def redact(docs: DataFrame) -> DataFrame:
     """Replace every span of ``private`` in ``text`` by the name of its kind in angle
-    brackets; of overlapping spans the first to start counts."""
+    brackets. Overlapping spans are replaced as one, named after the first to start."""
     names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
     by_start = F.array_sort(F.transform("private", lambda p: F.struct(p["s"].alias("s"), p["e"].alias("e"), p["kind"].alias("kind"))))
     start = F.from_json(F.lit('{"at": 0, "out": []}'), "at int, out array<string>")
-    folded = F.aggregate(by_start, start, lambda acc, p: F.when(p["s"] < acc["at"], acc).otherwise(F.struct(
+    folded = F.aggregate(by_start, start, lambda acc, p: F.when(p["s"] < acc["at"], F.struct(
+        F.greatest(acc["at"], p["e"]).alias("at"), acc["out"].alias("out"))).otherwise(F.struct(
         p["e"].alias("at"),
         F.concat(acc["out"], F.array(F.substring("text", acc["at"] + 1, p["s"] - acc["at"]), F.get(names, p["kind"]))).alias("out"),
     )))

@@ -60,5 +60,13 @@ def test_loose_spans_and_redaction(spark, texts):
     assert hashlib.md5(clean[9].encode()).hexdigest() == hashlib.md5(("x" * 100_000).encode()).hexdigest()
 
 
+def test_overlapping_spans_leave_nothing_readable(spark):
+    texts = ["at 10.0.0.0 4111 1111 1111 1111 end", "10.0.0.1.john@corp.com, 10.0.0.2"]  # made up for the test
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(find_private_data(df)).collect()}
+    assert clean[0] == "at <IP> end"
+    assert clean[1] in ("<EMAIL>, <IP>", "<IP>, <IP>")
+
+
 def test_empty_table(spark):
     assert find_private_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
