@@ -1,8 +1,8 @@
 """From raw documents to a training mix, stage by stage.
 
 Each stage takes (spark, docs, folder), where ``folder`` holds the labels and the
-benchmark, and returns the documents it keeps. Documents without an id are never taken
-for copies. ``run`` applies all stages to a folder's documents.
+benchmark, and returns the documents it keeps. Every row is judged by itself, also where
+ids are missing or repeated. ``run`` applies all stages to a folder's documents.
 """
 
 from __future__ import annotations
@@ -27,16 +27,32 @@ def drop_junk(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, written so that it stays the same."""
+    path = scratch_path(spark, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: that with the smallest id."""
+    keyed = _with_row_keys(spark, docs)
+    groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"), "component_id").checkpoint()
+    members = later.union(later.select("component_id", "component_id").distinct())
+    members = members.join(keyed.select("row_key", "doc_id"), "row_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = members.groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    copies = members.select("row_key").join(kept, "row_key", "left_anti")
+    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold at least half of a benchmark item."""
-    leaks = find_copies(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_row_keys(spark, docs)
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    leaks = find_copies(texts, read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
