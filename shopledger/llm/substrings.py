@@ -16,8 +16,9 @@ them between tasks takes three rounds, and what is unique leaves after each:
 
 Copies within one batch of documents are settled there, before anything is sent.
 Documents are ordered by doc_id. Defined cases: missing text is empty; a document without
-an id stays whole and covers nothing; rows that repeat an id are taken for one document;
-texts are read whole, and matches never cross documents.
+an id stays whole and covers nothing; rows that repeat an id are versions of one document,
+which do not cover each other, and each loses what earlier documents have; texts are read
+whole, and matches never cross documents.
 """
 
 from __future__ import annotations
@@ -32,13 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shopledger.llm.words import byte_names, mix, prefix_hash
-from shopledger.session import scratch_path
+from shopledger.session import checkpoint_dir, scratch_path
 
 LENGTH = 50
 NAMED = 16
 CHUNK = 1 << 18
 EDGES = 100_000
 LONGEST = (1 << 16) - 1
+BROADCAST_IDS = 1_000_000
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -89,48 +91,63 @@ def _runs(raws: list[bytes]) -> tuple[np.ndarray, ...]:
     return text[start], start - begins[text[start]], stop - start, name[start], content
 
 
+def _with_versions(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``version``: a digest of the text where an id has several texts, and 0
+    elsewhere, which takes hardly any room when sent."""
+    checkpoint_dir(docs.sparkSession)
+    digest = F.xxhash64("text")
+    texts = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    several = texts.where("low < high").select(F.col("doc_id").alias("repeated")).checkpoint()
+    n = several.count()
+    if not n:
+        return docs.withColumn("version", F.lit(0).cast("long"))
+    several = F.broadcast(several) if n <= BROADCAST_IDS else several
+    version = F.when(F.col("repeated").isNotNull(), digest).otherwise(F.lit(0).cast("long"))
+    return docs.join(several, F.col("doc_id") == F.col("repeated"), "left").withColumn("version", version).drop("repeated")
+
+
 def _find_runs(docs: DataFrame) -> DataFrame:
-    """(name, content, doc_id, place) of all runs. ``content`` has 48 bits of the content's
+    """(name, content, doc_id, version, place) of all runs. ``content`` has 48 bits of the content's
     name and 16 bits of the number of strings; ``place`` is twice the start, plus 1 if the
     batch holds an earlier copy. This table is the largest to be sent, so it is narrow."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            ids, parts = b["doc_id"].to_numpy(), []
+            ids, versions, parts = b["doc_id"].to_numpy(), b["version"].to_numpy(), []
             for first, raws in _chunks(b["text"].tolist()):
                 text, start, n, name, content = _runs(raws)
-                parts.append((ids[text + first], start, n, name, content))
-            doc, start, n, name, content = (np.concatenate(c) for c in zip(*parts))
+                parts.append((ids[text + first], versions[text + first], start, n, name, content))
+            doc, version, start, n, name, content = (np.concatenate(c) for c in zip(*parts))
             order = np.lexsort((doc, content, name))
-            doc, start, n, name, content = (c[order] for c in (doc, start, n, name, content))
+            doc, version, start, n, name, content = (c[order] for c in (doc, version, start, n, name, content))
             new = np.ones(len(doc), bool)
             new[1:] = (name[1:] != name[:-1]) | (content[1:] != content[:-1])
             early = doc > doc[new][np.cumsum(new) - 1] if len(doc) else np.zeros(0, bool)
             # settled rows go anywhere, so that a frequent passage sends one row per batch
             name = np.where(early, mix(content + doc.astype(np.uint64)), name)
             yield pd.DataFrame({"name": name.view(np.int64), "content": (content & ~np.uint64(LONGEST) | n.astype(np.uint64)).view(np.int64),
-                                "doc_id": doc, "place": 2 * start + early})
+                                "doc_id": doc, "version": version, "place": 2 * start + early})
 
     return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(
-        found, "name long, content long, doc_id long, place long")
+        found, "name long, content long, doc_id long, version long, place long")
 
 
 def _edge_bytes(edges: DataFrame) -> DataFrame:
-    """One row (name, parts, doc_id, start, bytes) per run of (doc_id, text, runs)."""
+    """One row (name, parts, doc_id, version, start, bytes) per run of (doc_id, version, text, runs)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for doc, t, runs in zip(b["doc_id"], b["text"], b["runs"]):
+            for doc, version, t, runs in zip(b["doc_id"], b["version"], b["text"], b["runs"]):
                 raw = t.encode("utf-8", "surrogatepass")
-                out += [(r["name"], r["parts"], doc, r["start"], raw[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in runs]
-            yield pd.DataFrame(out, columns=["name", "parts", "doc_id", "start", "bytes"])
+                out += [(r["name"], r["parts"], doc, version, r["start"], raw[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in runs]
+            yield pd.DataFrame(out, columns=["name", "parts", "doc_id", "version", "start", "bytes"])
 
-    return edges.mapInPandas(cut, "name long, parts int, doc_id long, start int, bytes binary")
+    return edges.mapInPandas(cut, "name long, parts int, doc_id long, version long, start int, bytes binary")
 
 
 def _later_strings(edges: DataFrame) -> DataFrame:
-    """(doc_id, start, n): strings that an earlier document has, as runs."""
+    """(doc_id, version, start, n): strings that an earlier document has, as runs."""
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # strings of the name at hand that earlier batches have shown, and their first document
@@ -160,15 +177,15 @@ def _later_strings(edges: DataFrame) -> DataFrame:
             last = first[names[first] == at_hand[0]]
             shown, since = own[last], doc[last]
             start = b["start"].to_numpy()[row[later]] + within[later]
-            of = doc[old:][later]
+            of, version = doc[old:][later], b["version"].to_numpy()[row[later]]
             new = np.ones(len(start), bool)
-            new[1:] = (np.diff(start) != 1) | (of[1:] != of[:-1])
+            new[1:] = (np.diff(start) != 1) | (of[1:] != of[:-1]) | (version[1:] != version[:-1])
             begins = np.flatnonzero(new)
-            yield pd.DataFrame({"doc_id": of[begins], "start": start[begins], "n": np.diff(np.append(begins, len(start)))})
+            yield pd.DataFrame({"doc_id": of[begins], "version": version[begins], "start": start[begins], "n": np.diff(np.append(begins, len(start)))})
 
     dealt = edges.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    order = ["name", "part", "doc_id"]
-    return dealt.repartition("name", "part").sortWithinPartitions(*order).mapInPandas(compared, "doc_id long, start int, n int")
+    order = ["name", "part", "doc_id", "version"]
+    return dealt.repartition("name", "part").sortWithinPartitions(*order).mapInPandas(compared, "doc_id long, version long, start int, n int")
 
 
 def _write_runs(runs: DataFrame, path: str) -> DataFrame:
@@ -190,7 +207,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     starts in a document with a smaller id. Where a cut splits a character, what is left of
     it reads as a replacement character; the digest is that of the exact bytes."""
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = _with_versions(docs.select(F.col("doc_id").cast("long"), "text"))
     by_name = Window.partitionBy("name")
     runs = _find_runs(docs).withColumn("first", F.min("doc_id").over(Window.partitionBy("name", "content")))
     runs = runs.withColumn("low", F.min("content").over(by_name)).withColumn("high", F.max("content").over(by_name))
@@ -198,14 +215,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = runs.withColumn("start", F.shiftright("place", 1).cast("int")).withColumn("n", F.col("content").bitwiseAND(LONGEST).cast("int"))
     covered = (F.col("place") % 2 == 1) | (F.col("first") < F.col("doc_id"))
     runs = runs.where(covered | (F.col("low") < F.col("high"))).select(
-        "doc_id", "start", "n", covered.alias("covered"),
+        "doc_id", "version", "start", "n", covered.alias("covered"),
         F.when(~covered, F.col("name")).alias("name"), "parts")
     runs = _write_runs(runs, scratch_path(spark, "passage_runs"))
-    known = docs.where("doc_id IS NOT NULL")
-    texts = known.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    open_runs = runs.where("NOT covered").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n", "name", "parts")).alias("runs"))
-    repeated = _later_strings(_edge_bytes(texts.join(open_runs, "doc_id").select("doc_id", "text", "runs")))
-    spans = runs.where("covered").select("doc_id", "start", "n").union(repeated).groupBy("doc_id").agg(
+    known, row = docs.where("doc_id IS NOT NULL"), ["doc_id", "version"]
+    texts = known.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *row)
+    open_runs = runs.where("NOT covered").groupBy(*row).agg(F.collect_set(F.struct("start", "n", "name", "parts")).alias("runs"))
+    repeated = _later_strings(_edge_bytes(texts.join(open_runs, row).select(*row, "text", "runs")))
+    spans = runs.where("covered").select(*row, "start", "n").union(repeated).groupBy(*row).agg(
         F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -228,5 +245,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     schema = "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     no_spans = F.lit(None).cast("array<struct<start:int,n:int>>").alias("runs")
-    return texts.join(spans, "doc_id", "left").mapInPandas(cut, schema).union(
+    return texts.join(spans, row, "left").mapInPandas(cut, schema).union(
         docs.where("doc_id IS NULL").select("doc_id", "text", no_spans).mapInPandas(cut, schema))

@@ -11,7 +11,7 @@ from shopledger.llm.substrings import LENGTH, remove_repeats
 
 def _expected(rows):
     first, out = {}, []
-    for d, t in sorted(r for r in rows if r[0] is not None):
+    for d, t in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         raw = (t or "").encode()
         for i in range(len(raw) - LENGTH + 1):
             first.setdefault(raw[i : i + LENGTH], d)
@@ -54,5 +54,15 @@ def test_matches_a_dictionary_of_all_strings(spark, monkeypatch, edges):
     assert sorted((tuple(r) for r in got), key=str) == _expected(rows)
 
 
+def test_an_id_with_several_texts(spark):
+    rnd = random.Random(3)
+    text = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    passages = [text(90) for _ in range(4)]
+    rows = [(1, "".join(passages)), (2, text(700) + passages[0] + text(30)), (2, passages[1] + text(20)), (2, "short"), (2, None),
+            (3, passages[2][:70] + text(9)), (3, text(300) + passages[2][10:] + text(5)), (3, text(300) + passages[2][10:])]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).drop("text").collect()
+    assert sorted((tuple(r) for r in got), key=str) == _expected(rows)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
