@@ -6,9 +6,9 @@ scale. Registers of two sets agree about as often as the sets overlap, and those
 union are the larger ones, so sketches merge.
 
 1. Equal sets become one node, so exact copies, however many, cost nothing further.
-2. Seven registers at a time make a band. Nodes that share a band lie in one area: a
-   connected component of candidates. Two sets at the usual thresholds share none of the
-   36 bands with a chance of about one in a million.
+2. A few registers at a time make a band. Nodes that share a band lie in one area: a
+   connected component of candidates. Bands are as long as the threshold allows: two sets
+   that just reach it share none with a chance of at most five in a million.
 3. Within an area, counts of larger, smaller and equal registers give the likelihood of
    each overlap; pairs that may reach the threshold are checked on their full sets. Pairs
    already connected need no check. Nothing is written per pair but confirmed links.
@@ -36,7 +36,7 @@ from shopledger.llm.words import mix, sequence_names, split_words
 from shopledger.session import checkpoint_dir
 
 REGISTERS = 256
-BAND = 7
+MISSED = 5e-6
 REACH = 16.0  # values drawn per register and set, on average; e**-16 of registers stay empty
 SCALE = np.log(1.001)
 SLICE_SHINGLES = 2_000_000
@@ -75,11 +75,17 @@ def sketch(shingles: np.ndarray, which: np.ndarray, sizes: np.ndarray) -> np.nda
         return np.clip(np.floor(5000 - np.log(least) / SCALE), 0, 65535).astype(np.uint16).reshape(-1, REGISTERS)
 
 
-def _bands(registers: np.ndarray) -> np.ndarray:
-    n = REGISTERS // BAND
-    parts = registers[:, : n * BAND].astype(np.uint64).reshape(len(registers), n, BAND)
+def band_length(percent: int) -> int:
+    """The most registers to a band with which a pair at the threshold is hardly ever missed."""
+    missed = lambda k: (1 - (percent / 100) ** k) ** (REGISTERS // k)
+    return max((k for k in range(1, REGISTERS + 1) if missed(k) <= MISSED), default=1)
+
+
+def _bands(registers: np.ndarray, length: int) -> np.ndarray:
+    n = REGISTERS // length
+    parts = registers[:, : n * length].astype(np.uint64).reshape(len(registers), n, length)
     h = np.broadcast_to(np.arange(n, dtype=np.uint64), parts.shape[:2])
-    for k in range(BAND):
+    for k in range(length):
         h = mix(h * np.uint64(3) + np.uint64(1)) + parts[:, :, k]
     return mix(h).view(np.int64)
 
@@ -93,6 +99,7 @@ def _names(shingles: np.ndarray, which: np.ndarray, count: int) -> np.ndarray:
 
 def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(doc_id, node, size, bands); sets too small to resemble another one have no bands."""
+    length = band_length(percent)
     smallest = percent // (100 - percent) + (percent % (100 - percent) > 0)
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,7 +114,7 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 use &= size >= smallest
                 number = np.cumsum(use) - 1
                 taken = use[text - first]
-                bands = _bands(sketch(name[taken], number[text[taken] - first], size[use]))
+                bands = _bands(sketch(name[taken], number[text[taken] - first], size[use]), length)
                 lists = [[]] * count
                 for i, j in enumerate(np.flatnonzero(use)):
                     lists[j] = bands[i]

@@ -76,6 +76,12 @@ def test_tasks_stay_small_where_many_texts_share_a_template(spark, monkeypatch):
     assert len(largest) == 3 and max(largest) < 3.5 * 5000, largest
 
 
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95])
+def test_pairs_at_the_threshold_share_a_band(percent):
+    length = near_duplicates.band_length(percent)
+    assert (1 - (percent / 100) ** length) ** (near_duplicates.REGISTERS // length) <= 5e-6
+
+
 def test_missing_and_repeated_ids_and_empty_table(spark):
     rows = [(None, "a b c d e f"), (5, "a b c d e f"), (5, "a b c d e f"), (None, None), (None, "only here")]
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
