@@ -32,6 +32,15 @@ def test_sequential_ids_are_dense_and_ordered(spark):
     assert [i for _, i in got] == list(range(10, 111))
 
 
+def test_sequential_ids_stay_dense_where_ranges_are_sampled(spark):
+    rows = spark.range(0, 400_000, 1, 8).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 3).alias("other"))
+    ids = sequential_ids(rows, ["k"], "n", partitions=16)
+    low, high, different = ids.select("n", "other").agg(F.min("n"), F.max("n"), F.countDistinct("n")).first()
+    assert (low, high, different) == (1, 400_000, 400_000)
+    ahead = ids.select("k", "n").alias("a").join(ids.select(F.col("k").alias("l"), (F.col("n") + 1).alias("n")), "n")
+    assert ahead.where("l > k").isEmpty()
+
+
 def test_connected_components_match_union_find(spark):
     rnd = random.Random(3)
     edges = [(f"n{rnd.randrange(60)}", f"n{rnd.randrange(60)}") for _ in range(50)]
