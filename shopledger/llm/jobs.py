@@ -38,9 +38,9 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
     and the places of all spans."""
     found = find_private_data(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
     strict = F.filter("private", lambda p: p["strict"])
-    counts = [
-        F.size(F.filter(strict, lambda p, i=i: p["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)
-    ]
+    kinds = F.transform(strict, lambda p: p["kind"])
+    counts = [F.size(F.array_remove(kinds, i)) for i in range(len(KINDS))]
+    counts = [(F.size(kinds) - other).cast("long").alias(f"n_{k}") for other, k in zip(counts, KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_list(strict), 256).alias("base_sha256"), span_list(F.col("private")).alias("spans"))
 
 
