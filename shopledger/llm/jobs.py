@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import archive, decontamination, mixing, quality, substrings, subwords, vector_search
+from shopledger.llm import archive, decontamination, languages, mixing, quality, ranked_search, substrings, subwords, vector_search
 from shopledger.llm.licences import scan_licences
 from shopledger.llm.near_duplicates import near_duplicate_groups
 from shopledger.llm.private_data import KINDS, find_private_data, span_list
@@ -93,3 +93,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages that earlier ones have."""
     return substrings.remove_repeats(read_table(spark, folder, "documents")).drop("text")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the ids."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = languages.train_languages(docs.where(~held_out))
+    return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return ranked_search.search(docs, ranked_search.build_index(docs), read_table(spark, folder, "benchmark"))

@@ -94,26 +94,27 @@ def sequence_names(names: np.ndarray, n: int) -> np.ndarray:
     return mix(h)
 
 
-def split_words(texts: list, chunk: int = CHUNK_BYTES) -> Iterator[Words]:
+def split_words(texts: list, chunk: int = CHUNK_BYTES, separator: np.ndarray = _SEPARATOR) -> Iterator[Words]:
     """Words of all texts (missing texts count as empty), in runs of about
-    ``chunk`` bytes; a longer text forms a run of its own."""
+    ``chunk`` bytes; a longer text forms a run of its own. ``separator`` says for each
+    byte whether it parts words; a blank must."""
     first, held, size = 0, [], 0
     for i, t in enumerate(texts):
         raw = t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b""
         if held and size + len(raw) > chunk:
-            yield _words(held, first)
+            yield _words(held, first, separator)
             first, held, size = i, [], 0
         held.append(raw)
         size += len(raw) + 1
     if held:
-        yield _words(held, first)
+        yield _words(held, first, separator)
 
 
-def _words(raws: list[bytes], first: int) -> Words:
+def _words(raws: list[bytes], first: int, separator: np.ndarray) -> Words:
     raw = np.frombuffer(b" ".join([*raws, b""]), dtype=np.uint8)
     data = LOWER[raw]
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_SEPARATOR[data]
+    inside[1:-1] = ~separator[data]
     turns = np.diff(inside)
     start, end = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
     total, down = prefix_hash(data)
