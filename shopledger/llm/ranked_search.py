@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.llm.columns import add_from_text
+from shopledger.llm.columns import add_from_text, small_batches
 from shopledger.llm.words import mix, split_words
 from shopledger.sources.tables import stage
 
@@ -129,7 +129,7 @@ def _held(docs: DataFrame, q: _Queries) -> dict[int, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(len(q.terms), dtype=np.int64)
-        for b in batches:
+        for b in small_batches(batches):
             for *_, term, _ in term_counts(b.column(0).to_pylist()):
                 n += np.bincount(q.find(term)[1], minlength=len(n))
         at = np.flatnonzero(n)
@@ -148,27 +148,25 @@ def _bounds(index: DataFrame, q: _Queries, least: np.ndarray, most: int | None)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, list[np.ndarray]] = {}
-        for b in batches:
-            for i in range(0, b.num_rows, 128):
-                part = b.slice(i, 128)
-                size = part.column(2).to_numpy()
-                impacts = q.impact(np.arange(_MOST + 1), size[:, None])
-                impacts[:, _MOST] = _BEST_IMPACT
-                seen = np.empty((len(size), len(q.terms)), dtype=np.int64)
-                for row, sketch in enumerate(part.column(3)):
-                    cells = np.frombuffer(sketch.as_buffer(), dtype=np.uint8).reshape(ROWS, -1)
-                    width = cells.shape[1]
-                    if width not in known:
-                        known[width] = _cells(q.terms, width)
-                    seen[row] = impacts[row][reduce(np.minimum, [c[k] for c, k in zip(cells, known[width])])]
-                bound = q.totals(seen)
-                good = bound >= least
-                if most and len(bound) > most:
-                    good &= bound >= np.partition(bound, -most, axis=0)[-most]
-                doc, query = np.nonzero(good)
-                taken = part.take(pa.array(doc))
-                yield pa.RecordBatch.from_arrays(
-                    [taken.column(0), taken.column(1), pa.array(query), pa.array(bound[doc, query])], names=["doc_id", "digest", "query", "bound"])
+        for part in small_batches(batches, 128):
+            size = part.column(2).to_numpy()
+            impacts = q.impact(np.arange(_MOST + 1), size[:, None])
+            impacts[:, _MOST] = _BEST_IMPACT
+            seen = np.empty((len(size), len(q.terms)), dtype=np.int64)
+            for row, sketch in enumerate(part.column(3)):
+                cells = np.frombuffer(sketch.as_buffer(), dtype=np.uint8).reshape(ROWS, -1)
+                width = cells.shape[1]
+                if width not in known:
+                    known[width] = _cells(q.terms, width)
+                seen[row] = impacts[row][reduce(np.minimum, [c[k] for c, k in zip(cells, known[width])])]
+            bound = q.totals(seen)
+            good = bound >= least
+            if most and len(bound) > most:
+                good &= bound >= np.partition(bound, -most, axis=0)[-most]
+            doc, query = np.nonzero(good)
+            taken = part.take(pa.array(doc))
+            yield pa.RecordBatch.from_arrays(
+                [taken.column(0), taken.column(1), pa.array(query), pa.array(bound[doc, query])], names=["doc_id", "digest", "query", "bound"])
 
     kind = index.schema["doc_id"].dataType.simpleString()
     return index.select("doc_id", "digest", "terms", "sketch").mapInArrow(rate, _CANDIDATES.format(id=kind))
@@ -189,7 +187,7 @@ def _exact(docs: DataFrame, candidates: DataFrame, q: _Queries) -> DataFrame:
     found = texts.join(F.broadcast(wanted) if small else wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("same")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             queries = b.column(2).to_pylist()
             for first, count, text, term, tf in term_counts(b.column(1).to_pylist()):
                 size = np.bincount(text - first, weights=tf, minlength=count).astype(np.int64)
