@@ -148,6 +148,7 @@ def _bounds(index: DataFrame, q: _Queries, least: np.ndarray, most: int | None)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, list[np.ndarray]] = {}
+        highest = np.zeros((most or 0, len(q.asked)), dtype=np.int64)
         for part in small_batches(batches, 128):
             size = part.column(2).to_numpy()
             impacts = q.impact(np.arange(_MOST + 1), size[:, None])
@@ -160,13 +161,11 @@ def _bounds(index: DataFrame, q: _Queries, least: np.ndarray, most: int | None)
                     known[width] = _cells(q.terms, width)
                 seen[row] = impacts[row][reduce(np.minimum, [c[k] for c, k in zip(cells, known[width])])]
             bound = q.totals(seen)
-            good = bound >= least
-            if most and len(bound) > most:
-                good &= bound >= np.partition(bound, -most, axis=0)[-most]
-            doc, query = np.nonzero(good)
-            taken = part.take(pa.array(doc))
-            yield pa.RecordBatch.from_arrays(
-                [taken.column(0), taken.column(1), pa.array(query), pa.array(bound[doc, query])], names=["doc_id", "digest", "query", "bound"])
+            if most:  # what the highest so far leave open
+                highest = np.partition(np.concatenate([highest, bound]), len(bound), axis=0)[len(bound) :]
+            doc, query = np.nonzero(bound >= (np.maximum(least, highest.min(axis=0)) if most else least))
+            ids = [part.column(k).take(pa.array(doc)) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(query), pa.array(bound[doc, query])], names=["doc_id", "digest", "query", "bound"])
 
     kind = index.schema["doc_id"].dataType.simpleString()
     return index.select("doc_id", "digest", "terms", "sketch").mapInArrow(rate, _CANDIDATES.format(id=kind))
