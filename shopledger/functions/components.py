@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.session import checkpoint_dir
+from shopledger.sources.tables import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,8 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node points its larger
     neighbours at its smallest neighbour, then its smaller ones. Paths shorten by
     a constant factor each time, so a chain of n nodes takes about log(n) steps.
-    A step is one aggregation that combines before the shuffle and one equi-join
-    that splits hot nodes. Every step is checkpointed to shared storage.
+    A step is one aggregation that combines before the shuffle and one equi-join. The
+    aggregate is written before the join, so that Spark can split hot nodes. Every step is
+    checkpointed to shared storage.
     """
     checkpoint_dir(edges.sparkSession)
     given = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
@@ -41,10 +43,10 @@ def _oriented(links: DataFrame) -> DataFrame:
 
 def _large_step(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a"))
-    low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    low = stage(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "lowest")
     return _oriented(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_step(links: DataFrame) -> DataFrame:
-    low = links.groupBy("a").agg(F.min("b").alias("m"))
+    low = stage(links.groupBy("a").agg(F.min("b").alias("m")), "lowest")
     return _oriented(links.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(low))

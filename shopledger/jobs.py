@@ -13,9 +13,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopledger.functions.columns import years_before
-from shopledger.operators import hierarchy, joins, reports
+from shopledger.operators import baskets, demand, hierarchy, joins, reports, returns
 from shopledger.sources.tables import load, read_table
 
 AS_OF = dt.date(2025, 12, 31)
@@ -69,6 +70,13 @@ def find_customers_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return reports.find_customers_by_name(*_t(spark, folder, "customers", "admin_requests"))
 
 
+def find_customers_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers that update and delete requests name."""
+    customers, requests = _t(spark, folder, "customers", "admin_requests")
+    named = requests.where((F.col("entity") == "customer") & F.col("action").isin("update", "delete"))
+    return reports.find_customers_by_id(customers, named)
+
+
 def orders_of_customer(spark: SparkSession, folder: str) -> DataFrame:
     return reports.orders_of_customer(read_table(spark, folder, "store_orders"), customer_id=1)
 
@@ -204,3 +212,25 @@ def reporting_chain_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def unreachable_employees(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.unreachable_employees(read_table(spark, folder, "employees"))
+
+
+# ---- goods and demand ------------------------------------------------------
+
+
+def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.product_return_rate(*_t(spark, folder, "products", "order_lines", "order_returns"))
+
+
+def product_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _t(spark, folder, "products", "store_orders", "order_lines", "shipments", "order_returns")
+    return returns.product_stock_ledger(*tables)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(read_table(spark, folder, "order_lines"))
+
+
+def forecast_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per product expected for October to December 2025, beside those really sold."""
+    tables = _t(spark, folder, "products", "store_orders", "order_lines")
+    return demand.forecast_product_demand(*tables, dt.date(2025, 10, 1), dt.date(2026, 1, 1))

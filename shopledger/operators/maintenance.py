@@ -236,6 +236,41 @@ def delete_blockers(db: dict[str, DataFrame], doomed: dict[str, DataFrame]) -> D
     return _union_all(out)
 
 
+def delete_rows(db: dict[str, DataFrame], table: str, ids: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete the rows of any table whose key is in the first column of ``ids``, by the
+    schema's reference rules: dependent rows go too, or lose their reference, or forbid it.
+
+    Returns (effects, changed tables). Effects are (table_name, row_id, effect): 'deleted' or
+    'cleared' rows, or only the 'blocked' parents if any row forbids the deletion, which then
+    changes nothing. Of every table in ``db`` only the changed ones are returned, written anew."""
+    key = schema.table(table).key
+    wanted = ids.select(F.col(ids.columns[0]).alias(key)).where(F.col(key).isNotNull())
+    removed, after = cascade_delete(db, table, db[table].join(wanted, key, "left_semi"))
+
+    def effect(name: str, keys: DataFrame, what: str) -> DataFrame:
+        return keys.select(F.lit(name).alias("table_name"), F.col(keys.columns[0]).cast("long").alias("row_id"), F.lit(what).alias("effect"))
+
+    references = [r for r in schema.REFERENCES if r.parent in removed and r.child in db]
+    forbidden = [
+        effect(r.parent, removed[r.parent].join(db[r.child].select(F.col(r.column).alias("key")), "key", "left_semi"), "blocked")
+        for r in references if r.on_delete == "no_action"
+    ]
+    if forbidden:
+        blocked = stage(_union_all(forbidden).distinct(), "blocked")
+        if not blocked.isEmpty():
+            return blocked, {}
+    effects = [effect(t, keys, "deleted") for t, keys in removed.items()]
+    for r in references:
+        if r.on_delete == "set_null":
+            child = after.get(r.child, db[r.child])
+            hit = child.join(removed[r.parent].withColumnRenamed("key", r.column), r.column, "left_semi")
+            effects.append(effect(r.child, hit.select(schema.table(r.child).key), "cleared"))
+            after[r.child] = set_null(child, r.column, removed[r.parent])
+    effects = stage(_union_all(effects).distinct(), "effects")
+    touched = {r.table_name for r in effects.select("table_name").distinct().collect()}  # a row per table at most
+    return effects, {t: stage(after[t], t) for t in touched}
+
+
 def employee_audit_rows(
     employees: DataFrame, ids: DataFrame, deleted_at: dt.datetime, first_audit_id: int = 1
 ) -> DataFrame:

@@ -201,19 +201,19 @@ def _clashing_values(df: DataFrame, col: str, flag: str) -> DataFrame:
 
 def _flag_clashes(x: DataFrame, base: DataFrame, col: str, flag: str) -> DataFrame:
     """``x`` plus ``flag`` (True or NULL) for rows whose ``col`` value clashes.
-    AQE broadcasts the clash list when it is small and splits a hot value's
-    partition when it is not."""
-    clashes = _clashing_values(base, col, flag)
+    The clash list is written first: AQE then broadcasts it when it is small and splits
+    a hot value's partition when it is not."""
+    clashes = stage(_clashing_values(base, col, flag), "clashes")
     return x.join(clashes, x[col] == clashes[f"{flag}_v"], "left").drop(f"{flag}_v")
 
 
-def row_rule_flags(name: str, df: DataFrame, db: dict[str, DataFrame]) -> DataFrame:
+def row_rule_flags(name: str, df: DataFrame, db: dict[str, DataFrame], clashes: bool = True) -> DataFrame:
     """``df`` plus ``_rules``: the array of every rule label the row breaks.
 
     Labels are ``rule:column``. Single-row rules are expressions; the key and
     unique rules join the list of values held more than once (counted with
     partial aggregation), and every reference rule one left join against the
-    parent's distinct keys."""
+    parent's distinct keys. Without ``clashes`` rows are not compared with each other."""
     t = schema.table(name)
     labels: list[Column] = []
     x = df
@@ -223,12 +223,12 @@ def row_rule_flags(name: str, df: DataFrame, db: dict[str, DataFrame]) -> DataFr
         labels.append(F.when(~_range_ok(c, op, b), F.lit(f"range:{c}")))
     for c, n in t.length_limits:
         labels.append(F.when(F.length(F.col(c)) > n, F.lit(f"too_long:{c}")))
-    if t.key:
+    if t.key and clashes:
         x = _flag_clashes(x, df, t.key, "_key_clash")
         labels.append(
             F.when(F.col(t.key).isNull() | F.col("_key_clash").isNotNull(), F.lit(f"primary_key:{t.key}"))
         )
-    for c in t.unique:
+    for c in t.unique if clashes else ():
         x = _flag_clashes(x, df, c, f"_u_{c}")
         labels.append(F.when(F.col(f"_u_{c}").isNotNull(), F.lit(f"unique:{c}")))
     for i, ref in enumerate(schema.references_from(name)):

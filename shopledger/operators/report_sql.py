@@ -34,6 +34,51 @@ GROUP BY p.product_id, p.name
 ORDER BY total_quantity_sold DESC NULLS FIRST, p.product_id
 """
 
+FIND_CUSTOMERS_BY_ID_SQL = """
+SELECT r.customer_id, c.customer_id IS NOT NULL AS found, c.name, c.email, c.phone, c.city
+FROM (SELECT DISTINCT customer_id FROM admin_requests
+      WHERE entity = 'customer' AND action IN ('update', 'delete') AND customer_id IS NOT NULL) r
+LEFT JOIN customers c ON c.customer_id = r.customer_id
+"""
+
+PRODUCT_RETURN_RATE_SQL = f"""
+SELECT p.product_id, CAST(COALESCE(SUM(l.quantity), 0) AS BIGINT) AS units_sold,
+       CAST(COALESCE(SUM(r.back), 0) AS BIGINT) AS units_returned,
+       CASE WHEN SUM(l.quantity) > 0 THEN COALESCE(SUM(r.back), 0) / SUM(l.quantity) END AS return_rate,
+       CAST(COALESCE(SUM(l.price * l.quantity), 0) AS DECIMAL(31,2)) AS revenue,
+       CAST(COALESCE(SUM(l.price * l.quantity), 0) - COALESCE(SUM(l.price * r.back), 0) AS DECIMAL(31,2)) AS net_revenue
+FROM products p JOIN {_LINES} l ON l.product_id = p.product_id
+LEFT JOIN (SELECT order_item_id, CAST(SUM(returned_quantity) AS INTEGER) AS back FROM order_returns GROUP BY order_item_id) r
+  ON r.order_item_id = l.order_item_id
+GROUP BY p.product_id
+"""
+
+PRODUCT_STOCK_LEDGER_SQL = f"""
+WITH moved AS (
+  SELECT l.product_id, o.order_date AS day, l.quantity AS sold, 0 AS received, 0 AS returned
+  FROM {_LINES} l JOIN store_orders o ON o.order_id = l.order_id
+  UNION ALL SELECT product_id, shipment_date, 0, quantity, 0 FROM shipments
+  UNION ALL SELECT l.product_id, r.return_date, 0, 0, r.returned_quantity FROM order_returns r JOIN {_LINES} l ON l.order_item_id = r.order_item_id
+), daily AS (
+  SELECT product_id, day, CAST(SUM(sold) AS BIGINT) AS sold, CAST(SUM(received) AS BIGINT) AS received, CAST(SUM(returned) AS BIGINT) AS returned
+  FROM moved WHERE day IS NOT NULL AND sold + received + returned IS NOT NULL GROUP BY product_id, day
+)
+SELECT product_id, day, sold, received, returned,
+       CAST(p.stock + SUM(received + returned - sold) OVER (PARTITION BY product_id ORDER BY day) AS BIGINT) AS closing_stock
+FROM daily JOIN products p USING (product_id)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+     counts AS (SELECT product_id, COUNT(*) AS n FROM held GROUP BY product_id),
+     pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+               FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       orders_together * CAST((SELECT COUNT(DISTINCT order_id) FROM held) AS DOUBLE) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN counts a ON a.product_id = product_a JOIN counts b ON b.product_id = product_b
+"""
+
+
 MONTHLY_SALES_REPORT_SQL = f"""
 SELECT s.name AS store_name, CAST(SUM(l.price * l.quantity) AS DECIMAL(31,2)) AS monthly_revenue
 FROM store_orders o
@@ -308,6 +353,10 @@ REPORT_SQL = {
     "find_customers_by_name": FIND_CUSTOMERS_BY_NAME_SQL,
     "product_stock": PRODUCT_STOCK_SQL,
     "row_counts": ROW_COUNTS_SQL,
+    "find_customers_by_id": FIND_CUSTOMERS_BY_ID_SQL,
+    "product_return_rate": PRODUCT_RETURN_RATE_SQL,
+    "product_stock_ledger": PRODUCT_STOCK_LEDGER_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
 }
 
 # Jobs whose result is another report's rows: the exports return their file

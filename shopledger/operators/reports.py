@@ -197,6 +197,15 @@ def find_customers_by_name(customers: DataFrame, requests: DataFrame) -> DataFra
     )
 
 
+def find_customers_by_id(customers: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each different id of ``ids`` (customer_id) with whether it exists, and that customer's
+    details, all NULL if not."""
+    details = ["name", "email", "phone", "city"]
+    wanted = ids.select("customer_id").where("customer_id IS NOT NULL").distinct()
+    known = customers.select("customer_id", *details, F.lit(True).alias("known"))
+    return wanted.join(known, "customer_id", "left").select("customer_id", F.col("known").isNotNull().alias("found"), *details)
+
+
 def orders_of_customer(orders: DataFrame, customer_id: int = 1) -> DataFrame:
     """Every order of one customer, all columns."""
     return orders.filter(F.col("customer_id") == F.lit(customer_id))

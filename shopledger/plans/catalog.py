@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopledger import schema
 from shopledger.operators import reports
 from shopledger.operators.maintenance import add_column
+from shopledger.operators.layout import grid_layout
 from shopledger.plans.common import output_dir, write_version
 from shopledger.sources.tables import load, table_path
 
@@ -115,3 +116,13 @@ def cluster_orders_by_customer(spark: SparkSession, folder: str, out_dir: str |
     return cluster_by(
         orders, [F.col("customer_id").asc_nulls_last(), F.col("order_date").asc()], f"{out}/store_orders"
     )
+
+
+def cluster_orders_for_lookups(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Orders rewritten in 64 files of equal size, so that a lookup by customer and one by day
+    each read about an eighth of them. Returns the written table with each row's file."""
+    out = output_dir(spark, "cluster_orders_for_lookups", out_dir)
+    orders = load(spark, folder, "store_orders")["store_orders"]
+    placed = grid_layout(orders, "customer_id", "order_date", "order_id").select(*orders.columns, "file_number")
+    placed.repartition("file_number").write.partitionBy("file_number").parquet(f"{out}/store_orders")
+    return spark.read.parquet(f"{out}/store_orders")

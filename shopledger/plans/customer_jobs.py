@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import customers as feed_ops
+from shopledger.operators import linkage
 from shopledger.plans.common import output_dir, write_version
 from shopledger.sources.tables import load
 
@@ -41,3 +42,15 @@ def apply_customer_requests(spark: SparkSession, folder: str, out_dir: str | Non
     out = output_dir(spark, "apply_customer_requests", out_dir)
     written, _, _ = _run(spark, folder, out, ("add", "update", "delete"))
     return written
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Merge customers that share an email or phone; write customers with one row per person
+    and orders under the customer that stays. Returns every customer's master."""
+    out = output_dir(spark, "merge_duplicate_customers", out_dir)
+    db = load(spark, folder, "customers", "store_orders")
+    masters = write_version(linkage.customer_masters(db["customers"]), out, "masters")
+    gone = masters.where("customer_id <> master_id").select("customer_id")
+    write_version(db["customers"].join(gone, "customer_id", "left_anti").select(*db["customers"].columns), out, "customers")
+    write_version(linkage.move_orders(db["store_orders"], masters), out, "store_orders")
+    return linkage.moved_orders(db["store_orders"], masters)

@@ -8,6 +8,7 @@ folder being read) and returns a report of what was removed or refused.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,3 +202,33 @@ def truncate_employee_audit(spark: SparkSession, folder: str, out_dir: str | Non
     audit_path = f"{out}/employee_audit"
     spark.createDataFrame([], schema.table("employee_audit").struct).write.mode("overwrite").parquet(audit_path)
     return spark.read.parquet(audit_path)
+
+
+def delete_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Clear out closed stores, suppliers without a contact, products that ran out and are not
+    restocked, and what requests ask to delete: seven deletions, each on the tables the
+    earlier ones left. Writes every table as the last one leaves it, if changed."""
+    out = output_dir(spark, "delete_rows", out_dir)
+    db = load(spark, folder, *[t for t in schema.TABLE_ORDER if t != "employee_audit"], "admin_requests")
+    requests, changed, effects = db.pop("admin_requests"), set(), []
+
+    def asked(entity: str) -> DataFrame:
+        return m.requests_of(requests, entity, "delete").select(f"{entity}_id")
+
+    deletions = [
+        ("stores", lambda: db["stores"].where("store_id IN (17, 41)")),
+        ("stores", lambda: db["stores"].where("store_id = 64")),
+        ("suppliers", lambda: db["suppliers"].where("contact_person IS NULL")),
+        ("products", lambda: db["products"].where("stock < 10").join(db["shipments"], "product_id", "left_anti")),
+        ("customers", lambda: asked("customer")),
+        ("employees", lambda: asked("employee")),
+        ("store_orders", lambda: asked("order")),
+    ]
+    for number, (table, ids) in enumerate(deletions, start=1):
+        done, after = m.delete_rows(db, table, ids())
+        effects.append(done.select(F.lit(number).alias("deletion"), "table_name", "row_id", "effect"))
+        db |= after
+        changed |= set(after)
+    for t in sorted(changed):
+        write_version(db[t], out, t)
+    return reduce(DataFrame.unionByName, effects)

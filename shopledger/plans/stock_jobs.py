@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import maintenance as m
-from shopledger.operators import stock
+from shopledger.operators import returns, stock
 from shopledger.operators.reports import distinct_lines
 from shopledger.plans.common import output_dir, write_version
 from shopledger.sources.tables import load
@@ -54,3 +54,14 @@ def add_product_stock(spark: SparkSession, folder: str, out_dir: str | None = No
 def oversold_products(spark: SparkSession, folder: str) -> DataFrame:
     db = load(spark, folder, "products", "order_lines")
     return stock.oversold_products(db["products"], db["order_lines"])
+
+
+def book_returns(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Decide returns one by one; write products with accepted units back in stock, and the
+    refused returns with the reason."""
+    out = output_dir(spark, "book_returns", out_dir)
+    db = load(spark, folder, "order_returns", "order_lines", "products")
+    decisions = write_version(returns.decide_returns(db["order_returns"], db["order_lines"]), out, "decisions")
+    write_version(returns.stock_after_returns(db["products"], decisions), out, "products")
+    write_version(decisions.where("NOT accepted").select("return_id", "product_id", "reason"), out, "refused_returns")
+    return decisions.select("return_id", "product_id", "accepted", "refund")
