@@ -160,6 +160,8 @@ def _find_block(docs: DataFrame, bench: DataFrame, least_share: float) -> DataFr
                 yield pd.DataFrame({
                     "doc_id": b["doc_id"].iloc[found["text"]].to_numpy(),
                     "item_id": pd.array([items.ids[i] for i in found["item"]], dtype="Int64"), "share": found["share"].to_numpy(),
-                }).astype({"doc_id": "Int64"})
+                })
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(copies, "doc_id long, item_id long, share double")
+    # ids travel as text: pandas would round large numbers beside a missing one
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(copies, "doc_id string, item_id long, share double")
+    return found.select(F.col("doc_id").cast("long").alias("doc_id"), "item_id", "share")

@@ -119,9 +119,11 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 for i, j in enumerate(np.flatnonzero(use)):
                     lists[j] = bands[i]
                 yield pd.DataFrame({"doc_id": b["doc_id"].iloc[first : first + count].to_numpy(), "node": node.view(np.int64),
-                                    "size": size, "bands": lists}).astype({"doc_id": "Int64"})
+                                    "size": size, "bands": lists})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(described, "doc_id long, node long, size long, bands array<long>")
+    # ids travel as text: pandas would round large numbers beside a missing one
+    rows = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(described, "doc_id string, node long, size long, bands array<long>")
+    return rows.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _runs(texts: list, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:

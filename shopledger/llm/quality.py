@@ -22,11 +22,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from shopledger.llm.columns import add_from_text
 from shopledger.llm.words import split_words
 
 _CLASSES = np.zeros((5, 256), dtype=bool)
@@ -186,13 +185,6 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_documents: int = 3000
     return fit_quality(rows["text"].tolist(), rows["quality"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1: the chance that the document is good."""
-    docs = docs.drop("score")
-    schema = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())])
-
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield b.assign(score=model.score(b["text"].tolist()))
-
-    return docs.mapInPandas(scored, schema)
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name``, from 0 to 1: the chance that the document is good."""
+    return add_from_text(docs, {name: "double"}, lambda texts: (model.score(texts),))

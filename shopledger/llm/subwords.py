@@ -23,10 +23,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.llm.columns import small_batches
 from shopledger.llm.words import LOWER, Words, mix, prefix_hash, split_words
 from shopledger.session import checkpoint_dir
 
@@ -166,35 +168,53 @@ class TextModel:
     lattice: Lattice
 
 
-def _gather(docs: DataFrame, lattice: Lattice) -> DataFrame:
-    """(kind, name, n): word counts ('word'), expected piece counts ('piece') and texts."""
+def _count_words(docs: DataFrame) -> DataFrame:
+    """(name, word, n): how often each word occurs in all texts, and its bytes behind a
+    blank. The number of texts comes in a row without a word."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        expected, texts = np.zeros(len(lattice.pieces)), 0
-        for b in batches:
-            texts += len(b)
-            for w in split_words(b["text"].tolist(), CHUNK):
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, columns = 0, ["name", "word", "n"]
+        for b in small_batches(batches):
+            texts += b.num_rows
+            for w in split_words(b.column(0).to_pylist(), CHUNK):
                 name, at, n = np.unique(w.name, return_index=True, return_counts=True)
-                order, data, start, size = _spelled(w, at)
-                # each word once, however frequent: pieces are for words that training lacks
-                expected += lattice.word_scores(data, start, size, np.ones(len(order)))[1]
-                yield pd.DataFrame({"kind": "word", "name": name.view(np.int64), "n": n.astype(float)})
-        yield pd.DataFrame({"kind": "piece", "name": np.arange(len(expected)), "n": expected})
-        yield pd.DataFrame({"kind": ["text"], "name": [0], "n": [float(texts)]})
+                order, data, _, size = _spelled(w, at)
+                ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+                word = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+                yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)[order]), word, pa.array(n[order])], names=columns)
+        yield pa.RecordBatch.from_arrays([pa.array([0]), pa.array([None], pa.binary()), pa.array([texts])], names=columns)
+
+    words = docs.select("text").mapInArrow(counted, "name long, word binary, n long")
+    return words.groupBy("name", "word").agg(F.sum("n").alias("n"))
+
+
+def _expected_pieces(words: DataFrame, lattice: Lattice) -> DataFrame:
+    """(name, n): the expected count of each piece over ``words`` (word), each taken once
+    however frequent: pieces are for words that training lacks."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expected = np.zeros(len(lattice.pieces))
+        for b in batches:
+            spelled = sorted(b.column(0).to_pylist(), key=len, reverse=True)
+            size = np.array([len(x) for x in spelled], dtype=np.int64)
+            data = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+            expected += lattice.word_scores(data, np.cumsum(size) - size, size, np.ones(len(size)))[1]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(expected))), pa.array(expected)], names=["name", "n"])
 
-    return docs.select("text").mapInPandas(counted, "kind string, name long, n double").groupBy("kind", "name").agg(F.sum("n").alias("n"))
+    return words.select("word").mapInArrow(counted, "name long, n double").groupBy("name").agg(F.sum("n").alias("n"))
 
 
 def train_text_model(docs: DataFrame, model_file: str) -> TextModel:
     """Learn from all of ``docs`` (text) with the vocabulary in ``model_file``."""
     checkpoint_dir(docs.sparkSession)
     lattice = Lattice(*vocabulary_pieces(model_file))
-    gathered = _gather(docs, lattice).checkpoint()
-    pieces = gathered.where("kind = 'piece'").select("name", "n").toArrow()  # one row per piece of the vocabulary
+    gathered = _count_words(docs).checkpoint()
+    counts = gathered.where("word IS NOT NULL").select("name", "word", "n")
+    pieces = _expected_pieces(counts, lattice).toArrow()  # one row per piece of the vocabulary
     expected = np.zeros(len(lattice.pieces))
     expected[pieces["name"].to_numpy()] = pieces["n"].to_numpy()
-    counts = gathered.where("kind = 'word'").select("name", F.col("n").cast("long").alias("n"))
-    texts = int(gathered.where("kind = 'text'").agg(F.sum("n")).first()[0] or 0)
+    counts = counts.select("name", "n")
+    texts = int(gathered.where("word IS NULL").agg(F.sum("n")).first()[0] or 0)
     # how many words there are by magnitude of their count: a few hundred rows
     sizes = counts.groupBy(F.floor(F.log2("n") * 8).alias("size")).agg(
         F.count("*").alias("words"), F.sum("n").alias("tokens"), F.min("n").alias("least")).orderBy(F.desc("size")).collect()
@@ -244,15 +264,16 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
                     "n": np.bincount(where, minlength=w.count) + 1, "known": add(np.ones(len(key))) + (texts > 0), "spelled": 0.0,
                     "base": add(base) + np.log10((texts + 1) / base_total),
                     "score": add(score) + np.log10((texts + unseen * END_SHARE) / total),
-                }).astype({"doc_id": "Int64"})
+                })
                 pair, n = np.unique(np.stack([where[~settled], which[~settled]]), axis=1, return_counts=True) if (~settled).any() else (np.zeros((2, 0), int), np.zeros(0, int))
                 yield pd.DataFrame({
                     "doc_id": ids.iloc[pair[0] + w.first].to_numpy(), "text_print": prints[pair[0] + w.first], "name": key[pair[1]], "own": 0,
                     "n": n, "known": 0.0, "spelled": spelled[pair[1]], "base": 0.0, "score": 0.0,
-                }).astype({"doc_id": "Int64"})
+                })
 
-    schema = "doc_id long, text_print long, name long, own int, n long, known double, spelled double, base double, score double"
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(parts, schema)
+    schema = "doc_id string, text_print long, name long, own int, n long, known double, spelled double, base double, score double"
+    # ids travel as text: pandas would round large numbers beside a missing one
+    rows = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(parts, schema)
     c = F.coalesce("count", F.lit(0))
     rare = F.when(F.col("own") == 0, F.col("n"))
     # log10(c + 10^spelled), where a very long word's 10^spelled may be 0
@@ -265,5 +286,5 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     )
     each = lambda name, kind: (F.col(name) / F.col("rows")).cast(kind).alias(name)
     return summed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
-        "doc_id", "text_print", each("n_tokens", "long"), each("n_known", "long"), each("base_score", "double"), each("score", "double")
+        F.col("doc_id").cast("long").alias("doc_id"), "text_print", each("n_tokens", "long"), each("n_known", "long"), each("base_score", "double"), each("score", "double")
     )

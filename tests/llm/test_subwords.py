@@ -74,3 +74,13 @@ def test_empty_tables(spark):
     assert score_texts(none, model).collect() == []
     one = score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()
     assert math.isfinite(one.score) and one.n_known == 0
+
+
+def test_scores_do_not_depend_on_how_texts_are_stored(spark):
+    rows = [(2**62 + i, f"the cat {'sat on' if i % 3 else 'ate'} mat number{i % 7} thecat{i}") for i in range(120)] + [(None, "the dog")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = []
+    for files in (1, 40):
+        model = train_text_model(docs.repartition(files), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+        scores.append({r.doc_id: r.score for r in score_texts(docs.repartition(files), model).collect()})
+    assert set(scores[0]) == {i for i, _ in rows} and scores[0] == pytest.approx(scores[1], rel=1e-6)
