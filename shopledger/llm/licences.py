@@ -25,9 +25,12 @@ NAMES = {
     "0BSD": ["zero clause bsd license", "0bsd license"],
     "AGPL-3.0": ["gnu affero general public license version 3", "gnu affero general public license v3", "agpl 3 0", "agplv3"],
     "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license", "apache 2 0", "apache license v2 0"],
+    "Apache-1.1": ["apache license version 1 1", "apache software license 1 1", "apache license 1 1"],
+    "Artistic-1.0": ["artistic license 1 0"],
     "Artistic-2.0": ["artistic license 2 0"],
     "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license", "bsd 2 clause"],
     "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license", "revised bsd license", "bsd 3 clause"],
+    "BSD-4-Clause": ["bsd 4 clause license", "4 clause bsd license", "original bsd license", "bsd 4 clause"],
     "BSL-1.0": ["boost software license version 1 0", "boost software license 1 0", "bsl 1 0"],
     "CC0-1.0": ["creative commons zero v1 0 universal", "cc0 1 0 universal", "cc0 1 0", "cc0"],
     "CC-BY-3.0": ["creative commons attribution 3 0", "cc by 3 0"],
@@ -38,15 +41,31 @@ NAMES = {
     "CC-BY-ND-4.0": ["creative commons attribution noderivatives 4 0", "cc by nd 4 0"],
     "CC-BY-SA-3.0": ["creative commons attribution sharealike 3 0", "cc by sa 3 0"],
     "CC-BY-SA-4.0": ["creative commons attribution sharealike 4 0 international", "creative commons attribution sharealike 4 0", "cc by sa 4 0"],
+    "CDDL-1.0": ["common development and distribution license version 1 0", "common development and distribution license 1 0", "cddl 1 0"],
+    "CDDL-1.1": ["common development and distribution license version 1 1", "common development and distribution license 1 1", "cddl 1 1"],
+    "CPL-1.0": ["common public license version 1 0", "common public license 1 0", "cpl 1 0"],
+    "EPL-1.0": ["eclipse public license version 1 0", "eclipse public license 1 0", "eclipse public license v 1 0", "epl 1 0"],
     "EPL-2.0": ["eclipse public license version 2 0", "eclipse public license 2 0", "eclipse public license v 2 0", "epl 2 0"],
+    "EUPL-1.2": ["european union public licence version 1 2", "european union public license version 1 2", "european union public licence 1 2", "eupl 1 2", "eupl v1 2"],
     "GPL-2.0": ["gnu general public license version 2", "gnu general public license v2", "gnu gpl version 2", "gpl version 2", "gpl 2 0", "gplv2"],
     "GPL-3.0": ["gnu general public license version 3", "gnu general public license v3", "gnu gpl version 3", "gpl version 3", "gpl 3 0", "gplv3"],
     "ISC": ["isc license"],
     "LGPL-2.1": ["gnu lesser general public license version 2 1", "gnu lesser general public license v2 1", "lgpl 2 1", "lgplv2 1"],
     "LGPL-3.0": ["gnu lesser general public license version 3", "gnu lesser general public license v3", "lgpl 3 0", "lgplv3"],
     "MIT": ["mit license", "expat license", "mit"],
+    "MIT-0": ["mit no attribution license", "mit 0 license", "mit 0"],
+    "MPL-1.1": ["mozilla public license version 1 1", "mozilla public license v 1 1", "mozilla public license 1 1", "mpl 1 1"],
     "MPL-2.0": ["mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license 2 0", "mpl 2 0"],
+    "MS-PL": ["microsoft public license", "ms pl"],
+    "NCSA": ["university of illinois ncsa open source license", "ncsa open source license"],
+    "ODbL-1.0": ["open data commons open database license v1 0", "open database license version 1 0", "open database license 1 0", "odbl 1 0", "odbl"],
+    "OFL-1.1": ["sil open font license version 1 1", "sil open font license 1 1", "ofl 1 1"],
+    "PDDL-1.0": ["open data commons public domain dedication and license", "pddl 1 0"],
+    "PostgreSQL": ["postgresql license"],
+    "Python-2.0": ["python software foundation license version 2", "psf license version 2", "python 2 0"],
+    "UPL-1.0": ["universal permissive license version 1 0", "universal permissive license 1 0", "universal permissive license v 1 0", "upl 1 0"],
     "Unlicense": ["unlicense"],
+    "WTFPL": ["do what the fuck you want to public license", "wtfpl"],
     "Zlib": ["zlib license"],
 }
 # the GNU notices put the publisher between a licence's name and its version
@@ -54,11 +73,17 @@ for _key, _name, _version in [("AGPL-3.0", "affero general", "3"), ("GPL-2.0", "
                               ("LGPL-2.1", "lesser general", "2 1"), ("LGPL-3.0", "lesser general", "3")]:
     NAMES[_key] += [f"gnu {_name} public license as published by the free software foundation {either}version {_version} of the license"
                     for either in ("either ", "")]
-# how a notice points at a licence, before its name
+# GNU licences say whether later versions count too; without a word on it the plain name stands
+for _key in [k for k in NAMES if "GPL-" in k]:
+    NAMES[f"{_key}-only"] = [f"{n} only" for n in NAMES[_key]]
+    NAMES[f"{_key}-or-later"] = [f"{n} {later}" for n in NAMES[_key] for later in ("or later", "or any later version", "or at your option any later version")]
+# how a notice points at a licence, before its name; what is published by MIT has no licence by that
 POINTERS = (
-    r"(?:licen[sc]ed|released|distributed|available|provided|published|covered|redistribute it and or modify it) "
-    r"(?:under|by)|under the terms of|subject to the terms of|spdx license identifier|licen[sc]e"
+    r"(?:licen[sc]ed|released|distributed|available|provided|published|covered|redistribute it and or modify it|dedicated to the public domain) "
+    r"(?:under|by(?! (?:the )?mit (?!licen[sc]e )))|under the terms of|subject to the terms of|spdx license identifier|licen[sc]e"
 )
+# words that turn a pointer right behind them into its opposite
+DENIALS = "(?:not|never|neither|nor|no longer|isn t|aren t|wasn t|can t|cannot)(?: (?:be|been|being|yet|currently|itself|to be))*"
 # titles of full licence texts, which end with their date
 TITLES = {
     "AGPL-3.0": "gnu affero general public license version 3 19 november 2007",
@@ -121,9 +146,9 @@ def _sentence_pattern() -> str:
     "either of" a few words, such as a link, may stand between the names."""
     texts = "|".join(sorted(SENTENCES.values(), key=len, reverse=True))
     name, the = f"(?:{_any_name()})", "(?:the |a |an )?"
-    more = f"(?:(?: only| or later)? (?:or|and) {the}{name}(?= ))*"
+    more = f"(?: (?:or|and) {the}{name}(?= ))*"
     either = rf"either (?:of )?(?:the following )?{the}{name}(?: [^ ]++){{0,15}}? {name}"
-    return rf"(?<= )(?:{texts}|(?:{POINTERS}) (?:{either}|(?:terms of )?{the}(?:terms of the )?(?:either )?{name}(?= ){more}))(?= )"
+    return rf"(?<= )(?:{texts}|(?:{DENIALS} )?(?:{POINTERS}) (?:{either}|(?:terms of )?{the}(?:terms of the )?(?:either )?{name}(?= ){more}))(?= )"
 
 
 def _normal(text: Column) -> Column:
@@ -132,12 +157,14 @@ def _normal(text: Column) -> Column:
 
 
 def _identifiers(sentence: Column) -> Column:
-    """The identifier of a known sentence, or those of all names that a pointer offers."""
+    """The identifier of a known sentence, or those of all names that a pointer offers; none
+    if it is denied."""
     table = F.create_map(*[F.lit(x) for i, s in SENTENCES.items() for x in (s, i)])
     names = F.create_map(*[F.lit(x) for i, v in NAMES.items() for n in v for x in (n, f"ref:{i}")])
     offered = F.regexp_extract_all(F.concat(F.lit(" "), sentence, F.lit(" ")), F.lit(rf"(?<= )(?:{_any_name()})(?= )"), F.lit(0))
     known = F.element_at(table, sentence)
-    return F.when(known.isNotNull(), F.array(known)).otherwise(F.transform(offered, lambda n: F.element_at(names, n)))
+    denied = sentence.rlike(f"^{DENIALS} ")
+    return F.when(known.isNotNull(), F.array(known)).when(denied, F.array().cast("array<string>")).otherwise(F.transform(offered, lambda n: F.element_at(names, n)))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -20,19 +20,27 @@ GPL = """# This program is free software: you can redistribute it and/or modify
 # You should have received a copy of the GNU %s Public License
 # along with this %s."""
 CASES = [
-    (GPL % ("General", "3", "General", "program"), ["GPL-3.0"], 0),
-    (GPL % ("General", "2", "General", "program"), ["GPL-2.0"], 0),
-    (GPL % ("Lesser General", "2.1", "Lesser General", "library"), ["LGPL-2.1"], 0),
-    (GPL % ("Affero General", "3", "Affero General", "program"), ["AGPL-3.0"], 0),
+    (GPL % ("General", "3", "General", "program"), ["GPL-3.0-or-later"], 0),
+    (GPL % ("General", "2", "General", "program"), ["GPL-2.0-or-later"], 0),
+    (GPL % ("Lesser General", "2.1", "Lesser General", "library"), ["LGPL-2.1-or-later"], 0),
+    (GPL % ("Affero General", "3", "Affero General", "program"), ["AGPL-3.0-or-later"], 0),
     ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright", ["GPL-3.0"], 0),
     ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"], 0),
     ("Licensed under either of\n * Apache License, Version 2.0 (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0)\n"
      " * MIT license (LICENSE-MIT or http://opensource.org/licenses/MIT)\nat your option.", ["Apache-2.0", "MIT"], 0),
     ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], 0),
-    ("License: GPL-2.0-only or MIT", ["GPL-2.0", "MIT"], 0),
+    ("License: GPL-2.0-only or MIT", ["GPL-2.0-only", "MIT"], 0),
     ("Released\nunder CC BY 4.0.", ["CC-BY-4.0"], 0),
     ("Released  under\n# CC BY 4.0.", ["CC-BY-4.0"], 0),
     ("Covered under GPLv3.", ["GPL-3.0"], 0),
+    ("This project is not licensed under the GPL version 3.", [], 0),
+    ("It is no longer available under the terms of the MIT license, but released under MPL 2.0.", ["MPL-2.0"], 0),
+    ("Published by MIT Press in 1999.", [], 0),
+    ("Distributed by MIT students every year.", [], 0),
+    ("This work is dedicated to the public domain under CC0 1.0.", ["CC0-1.0"], 0),
+    ("License: GPL-3.0-or-later", ["GPL-3.0-or-later"], 0),
+    ("SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1-only"], 0),
+    ("Do not worry. Licensed under EUPL-1.2.", ["EUPL-1.2"], 0),
     (None, [], 0),
     ("", [], 0),
     ("I lost my driving licence and my permission slip.", [], 0),
