@@ -26,7 +26,7 @@ def order_stream(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def _run(query_writer, checkpoint: str, available_now: bool):
+def run_stream(query_writer, checkpoint: str, available_now: bool):
     q = query_writer.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     handle = q.start()
@@ -61,7 +61,7 @@ def stream_store_revenue(
         )
         versions.write(current, table, batch_id)
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint", available_now)
+    run_stream(sums.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint", available_now)
     return current_store_revenue(spark, work, stores)
 
 
@@ -102,7 +102,7 @@ def stream_daily_store_revenue(
         ).unionByName(batch)
         versions.write(merged, table, batch_id)
 
-    _run(daily.writeStream.outputMode("update").foreachBatch(publish), f"{work}/checkpoint", available_now)
+    run_stream(daily.writeStream.outputMode("update").foreachBatch(publish), f"{work}/checkpoint", available_now)
     latest = versions.read_latest(spark, table)
     if latest is None:
         return spark.createDataFrame([], "store_id long, order_date date, order_count long, revenue decimal(20,2)")
