@@ -17,7 +17,10 @@ independent groups:
    request_id order by a small pandas function. Values no request carries can
    never cause a clash, so customers holding only such values stay untouched
    and never enter a group.
+4. A component with more rows than a task should hold is decided in rounds across
+   tasks instead (``operators.customer_rounds``), with the same outcomes.
 
+An insert is an add under the id that the request itself names.
 Add requests get customer_id = largest id present before the job + their rank
 among all add requests, assigned before the split with distributed ids.
 """
@@ -32,12 +35,16 @@ from pyspark.sql import types as T
 from shopledger import schema
 from shopledger.functions.components import connected_components
 from shopledger.functions.ids import sequential_ids
+from shopledger.operators.customer_rounds import settle_in_rounds
+from shopledger.session import checkpoint_dir
 
 FIELDS = ["name", "email", "phone", "city"]
 CUSTOMER_COLUMNS = ["customer_id", *FIELDS]
 # declared length limits of the customer fields, in code points
 LIMITS = {f: schema.table("customers").column(f).max_length for f in FIELDS}
 FEED_ACTIONS = ("add", "update", "delete")
+MAX_COMPONENT_ROWS = 500_000  # a larger component does not go into one task
+NEVER = 2**63 - 1
 
 
 def feed_requests(
@@ -71,12 +78,12 @@ def _replay_component(recs: list[tuple]) -> list[tuple]:
     ``recs`` are rows in ``_ROW_COLUMNS`` order; returns rows in
     ``_OUT_COLUMNS`` order: the component's customers afterwards and one
     outcome per request."""
-    state, ordered, reqs = {}, set(), []
+    state, ordered_until, reqs = {}, {}, []
     for kind, rid, action, cid, name, email, phone, city, _ in recs:
         if kind == "customer":
             state[int(cid)] = {"name": name, "email": email, "phone": phone, "city": city}
         elif kind == "ordered":
-            ordered.add(int(cid))
+            ordered_until[int(cid)] = int(rid)
         else:
             vals = {"name": _present(name), "email": _present(email), "phone": _present(phone), "city": _present(city)}
             reqs.append((int(rid), action, int(cid), vals))
@@ -105,7 +112,7 @@ def _replay_component(recs: list[tuple]) -> list[tuple]:
         if action == "delete":
             if cid not in state:
                 outcome = "unknown"
-            elif cid in ordered:
+            elif rid < ordered_until.get(cid, rid):
                 outcome = "refused:has_orders"
             else:
                 release(cid)
@@ -116,6 +123,9 @@ def _replay_component(recs: list[tuple]) -> list[tuple]:
         if action == "update" and cid not in state:
             outcomes.append((rid, action, cid, "unknown"))
             continue
+        if action == "insert" and cid in state:
+            outcomes.append((rid, action, cid, "refused:taken:customer_id"))
+            continue
         reason = None
         for f in FIELDS:
             if vals[f] is None:
@@ -136,7 +146,7 @@ def _replay_component(recs: list[tuple]) -> list[tuple]:
             outcomes.append((rid, action, cid, "applied"))
         else:
             outcomes.append((rid, action, cid, f"refused:{reason}"))
-    out = [("customer", None, None, None, cid, *(v[f] for f in FIELDS)) for cid, v in state.items()]
+    out = [("customer", 0, None, None, cid, *(v[f] for f in FIELDS)) for cid, v in state.items()]
     out += [("outcome", rid, act, oc, cid, None, None, None, None) for rid, act, cid, oc in outcomes]
     return out
 
@@ -173,11 +183,16 @@ REPLAY_SCHEMA = T.StructType(
 
 
 def apply_feed(
-    customers: DataFrame, feed: DataFrame, orders: DataFrame
+    customers: DataFrame, feed: DataFrame, orders: DataFrame, max_component_rows: int = MAX_COMPONENT_ROWS
 ) -> tuple[DataFrame, DataFrame]:
     """Apply prepared feed rows (request_id, action, customer_id, fields) in
-    request_id order. Returns (customers afterwards, outcome per request)."""
+    request_id order. Returns (customers afterwards, outcome per request).
+
+    ``orders`` may have a column ``deleted_by``: the request that deletes the order, after
+    which it no longer keeps its customer. A request without a customer_id changes nothing."""
     customers = customers.select(*CUSTOMER_COLUMNS)
+    if "deleted_by" not in orders.columns:
+        orders = orders.withColumn("deleted_by", F.lit(None).cast("long"))
     writes = feed.filter(F.col("action") != "delete")
     values = writes.select(F.concat(F.lit("e:"), "email").alias("v")).unionByName(
         writes.select(F.concat(F.lit("p:"), "phone").alias("v"))
@@ -205,38 +220,51 @@ def apply_feed(
     touched = customers.join(cust_nodes, "customer_id", "inner")
     ordered = (
         orders.filter(F.col("customer_id").isNotNull())
-        .select("customer_id")
-        .distinct()
+        .groupBy("customer_id")
+        .agg(F.max(F.coalesce("deleted_by", F.lit(NEVER))).alias("request_id"))
         .join(feed.filter(F.col("action") == "delete").select("customer_id").distinct(), "customer_id", "left_semi")
         .join(cust_nodes, "customer_id", "inner")
     )
     reqs = feed.join(cust_nodes, "customer_id", "inner")
     blank = [F.lit(None).cast("string").alias(f) for f in FIELDS]
     rows = (
-        touched.select(F.lit("customer").alias("_kind"), F.lit(None).cast("long").alias("request_id"),
+        touched.select(F.lit("customer").alias("_kind"), F.lit(0).cast("long").alias("request_id"),
                        F.lit(None).cast("string").alias("action"), "customer_id", *FIELDS, "comp")
         .unionByName(reqs.select(F.lit("request").alias("_kind"), "request_id", "action", "customer_id", *FIELDS, "comp"))
-        .unionByName(ordered.select(F.lit("ordered").alias("_kind"), F.lit(None).cast("long").alias("request_id"),
+        .unionByName(ordered.select(F.lit("ordered").alias("_kind"), "request_id",
                                     F.lit(None).cast("string").alias("action"), "customer_id", *blank, "comp"))
     )
+    rows = rows.select(*_ROW_COLUMNS).checkpoint()
+    large = rows.groupBy("comp").count().where(F.col("count") > max_component_rows).select("comp").checkpoint()
+    split = not large.isEmpty()
     replayed = (
-        rows.select(*_ROW_COLUMNS)
+        (rows.join(large, "comp", "left_anti").select(*_ROW_COLUMNS) if split else rows)
         .repartition("comp")
         .sortWithinPartitions("comp")
         .mapInPandas(_replay_partitions, REPLAY_SCHEMA)
         .checkpoint()
     )
-    new_customers = customers.join(touched.select("customer_id"), "customer_id", "left_anti").unionByName(
-        replayed.filter(F.col("_kind") == "customer").select(*CUSTOMER_COLUMNS)
-    )
+    after = replayed.filter(F.col("_kind") == "customer").select(*CUSTOMER_COLUMNS)
     outcomes = replayed.filter(F.col("_kind") == "outcome").select("request_id", "action", "customer_id", "outcome")
-    return new_customers, outcomes
+    if split:
+        rest = rows.join(large, "comp", "left_semi")
+        settled, decided = settle_in_rounds(
+            rest.filter(F.col("_kind") == "customer").select(*CUSTOMER_COLUMNS),
+            rest.filter(F.col("_kind") == "request").select("request_id", "action", *CUSTOMER_COLUMNS),
+            rest.filter(F.col("_kind") == "ordered").select("customer_id", F.col("request_id").alias("ordered_until")),
+        )
+        after, outcomes = after.unionByName(settled), outcomes.unionByName(decided)
+    nobody = F.when(F.col("action") == "insert", F.lit("refused:not_null:customer_id")).otherwise(F.lit("unknown"))
+    outcomes = outcomes.unionByName(
+        feed.filter(F.col("customer_id").isNull()).select("request_id", "action", "customer_id", nobody.alias("outcome")))
+    return customers.join(touched.select("customer_id"), "customer_id", "left_anti").unionByName(after), outcomes
 
 
 def customer_feed(
     customers: DataFrame, requests: DataFrame, orders: DataFrame, actions: tuple[str, ...] = FEED_ACTIONS
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(customers afterwards, outcomes, prepared feed) for the given actions."""
+    checkpoint_dir(customers.sparkSession)
     feed = feed_requests(customers, requests, actions).checkpoint()
     new_customers, outcomes = apply_feed(customers, feed, orders)
     return new_customers, outcomes, feed
