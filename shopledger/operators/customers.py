@@ -235,7 +235,7 @@ def apply_feed(
                                     F.lit(None).cast("string").alias("action"), "customer_id", *blank, "comp"))
     )
     rows = rows.select(*_ROW_COLUMNS).checkpoint()
-    large = rows.groupBy("comp").count().where(F.col("count") > max_component_rows).select("comp").checkpoint()
+    large = rows.groupBy("comp").count().where(F.col("count") > max_component_rows).select("comp")
     split = not large.isEmpty()
     replayed = (
         (rows.join(large, "comp", "left_anti").select(*_ROW_COLUMNS) if split else rows)
