@@ -117,7 +117,8 @@ def _search(queries: DataFrame, rings: DataFrame, pivots: dict, k: int, own: boo
                     scores = (q[open_rows].astype(kind) @ x.T.astype(kind)).astype(np.int64)
                     yield _top(np.frombuffer(r.q_ids, np.int64)[open_rows], scores, np.frombuffer(r.ids, np.int64), k)
 
-    return asked.join(rings.drop("least"), ["dim", "cell"]).mapInPandas(scored, "query_id long, vec_id long, score long")
+    # Spark judges the queries' size before they are repeated per cell, so it would broadcast far too much
+    return asked.hint("merge").join(rings.drop("least"), ["dim", "cell"]).mapInPandas(scored, "query_id long, vec_id long, score long")
 
 
 def _top(ids: np.ndarray, scores: np.ndarray, others: np.ndarray, k: int) -> pd.DataFrame:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopledger.llm import vector_search
 from shopledger.llm.vector_search import nearest, whole_vectors
@@ -38,3 +39,13 @@ def test_matches_brute_force(spark, monkeypatch, scale):
 def test_empty_table(spark):
     none = whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert nearest(none, none).collect() == []
+
+
+def test_queries_repeated_for_every_cell_are_not_broadcast(spark):
+    rows = [(i, [float(i % 7), float(i % 11)]) for i in range(300)]
+    vectors = whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).withColumn("least", F.lit(float("-inf")))
+    pivots = vector_search.choose_pivots(vectors)
+    rings, asked = vector_search.pack_rings(vectors, pivots, 50), vector_search.pack_rings(vectors, pivots, 50, True)
+    found = vector_search._search(asked, rings, pivots, 5, own=False)
+    assert found.count() > 0
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
