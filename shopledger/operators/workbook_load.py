@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.ids import sequential_ids
 from shopledger.functions.prefix import running_total
 from shopledger.session import checkpoint_dir
+from shopledger.sources.tables import stage
 
 
 def workbook_order(workbooks: DataFrame) -> DataFrame:
@@ -59,7 +60,10 @@ def static_reasons(decoded: DataFrame, order_lines: DataFrame, orders: DataFrame
         .filter(F.col("count") > 1)
         .select("path", F.array(F.lit("repeated_order_item_id")).alias("_r"))
     )
-    stored = d.join(order_lines.select("order_item_id").distinct(), "order_item_id", "left_semi").select(
+    # the few ids of the workbooks look for themselves among all stored lines, not the other way round
+    claimed = stage(d.select("order_item_id").distinct(), "claimed_ids")
+    taken = order_lines.select("order_item_id").join(claimed, "order_item_id", "left_semi").distinct()
+    stored = d.join(taken, "order_item_id", "left_semi").select(
         "path", F.array(F.lit("order_item_id_exists")).alias("_r")
     )
     no_order = (
