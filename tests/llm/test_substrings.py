@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pandas as pd
 import pytest
 
 from shopledger.llm import substrings
@@ -66,3 +67,12 @@ def test_an_id_with_several_texts(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_runs_are_settled_a_few_texts_at_a_time(monkeypatch):
+    monkeypatch.setattr(substrings, "CHUNK", 1000)
+    rnd = random.Random(5)
+    texts = ["".join(rnd.choice("abcdefgh ") for _ in range(500)) for _ in range(200)]
+    found = list(substrings._settled_runs(iter([pd.DataFrame({"doc_id": range(200), "version": 0, "text": texts})])))
+    assert set(pd.concat(found)["doc_id"]) == set(range(200))
+    assert max(f["doc_id"].nunique() for f in found) == 2 * substrings.SETTLED
