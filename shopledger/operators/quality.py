@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopledger import schema
 from shopledger.functions.columns import key_text
+from shopledger.functions.dealing import one_copy
 from shopledger.sources.tables import stage
 
 NOT_NULL_TABLES = ["stores", "employees", "customers", "suppliers", "products", "store_orders", "payments", "shipments"]
@@ -172,7 +173,7 @@ def conform_types(db: dict[str, DataFrame], tables: list[str] = LENGTH_TABLES) -
 
 def dedupe_order_lines(lines: DataFrame) -> DataFrame:
     """Order lines with rows identical in every column collapsed to one."""
-    return lines.distinct()
+    return one_copy(lines, *lines.columns)
 
 
 # ---- whole-table validation ----------------------------------------------
