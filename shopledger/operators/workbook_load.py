@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.functions.dealing import deal
 from shopledger.functions.ids import sequential_ids
 from shopledger.functions.prefix import running_total
 from shopledger.session import checkpoint_dir
@@ -62,7 +63,7 @@ def static_reasons(decoded: DataFrame, order_lines: DataFrame, orders: DataFrame
     )
     # the few ids of the workbooks look for themselves among all stored lines, not the other way round
     claimed = stage(d.select("order_item_id").distinct(), "claimed_ids")
-    taken = order_lines.select("order_item_id").join(claimed, "order_item_id", "left_semi").distinct()
+    taken = deal(order_lines.select("order_item_id"), "order_item_id").join(claimed, "order_item_id", "left_semi").distinct()
     stored = d.join(taken, "order_item_id", "left_semi").select(
         "path", F.array(F.lit("order_item_id_exists")).alias("_r")
     )
