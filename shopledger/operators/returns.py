@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.columns import LINE_SUM, MONEY_SUM
+from shopledger.functions.dealing import deal
 from shopledger.functions.prefix import DEFAULT_BUCKETS, DEFAULT_MAX_GROUP_ROWS
 from shopledger.operators.reports import distinct_lines
 from shopledger.operators.stock import settle
@@ -26,7 +27,8 @@ def _total(x: Column, kind: str = "long") -> Column:
 def product_return_rate(products: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Per product with a line: units sold and returned, their ratio, and revenue before and
     after returns. Sums skip NULLs; the rate is NULL unless more than 0 units were sold."""
-    back = returns.where("order_item_id IS NOT NULL").groupBy("order_item_id").agg(F.sum("returned_quantity").alias("back"))
+    back = deal(returns.where("order_item_id IS NOT NULL"), "order_item_id", like=lines)
+    back = back.groupBy("order_item_id").agg(F.sum("returned_quantity").alias("back"))
     sold = distinct_lines(lines.select("order_item_id", "product_id", "quantity", "price")).join(back, "order_item_id", "left")
     per_product = sold.groupBy("product_id").agg(
         _total(F.col("quantity")).alias("units_sold"), _total(F.col("back")).alias("units_returned"),
