@@ -48,10 +48,11 @@ def product_stock_ledger(products: DataFrame, orders: DataFrame, lines: DataFram
     Movements without quantity or date, of unknown products, orders or lines are left out.
     A product has at most one row per calendar day once movements are summed, so its
     timeline is short however many lines it has."""
-    lines = distinct_lines(lines.select("order_item_id", "order_id", "product_id", "quantity"))
-    sold = lines.join(orders.select("order_id", "order_date"), "order_id").select("product_id", F.col("order_date").alias("day"), F.col("quantity").alias("sold"))
+    stored, lines = lines, distinct_lines(lines.select("order_item_id", "order_id", "product_id", "quantity"))
+    dated = deal(orders.select("order_id", "order_date"), "order_id", like=stored)
+    sold = deal(lines.where("order_id IS NOT NULL"), "order_id", like=stored).join(dated, "order_id").select("product_id", F.col("order_date").alias("day"), F.col("quantity").alias("sold"))
     received = shipments.select("product_id", F.col("shipment_date").alias("day"), F.col("quantity").alias("received"))
-    returned = returns.join(lines.select("order_item_id", "product_id"), "order_item_id").select(
+    returned = deal(returns.where("order_item_id IS NOT NULL"), "order_item_id", like=stored).join(lines.select("order_item_id", "product_id"), "order_item_id").select(
         "product_id", F.col("return_date").alias("day"), F.col("returned_quantity").alias("returned"))
     kinds = {"sold": sold, "received": received, "returned": returned}
     daily = [
