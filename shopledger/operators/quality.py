@@ -180,10 +180,18 @@ def dedupe_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def collapse_copies(name: str, df: DataFrame) -> DataFrame:
-    """``df`` with identical repeated rows collapsed to one. Partial
-    aggregation drops copies map-side, so even a row sent very many times
-    costs one row per input partition on the wire."""
-    return df.distinct()
+    """``df`` with identical repeated rows collapsed to one.
+
+    Copies share their key, so a table in which no key repeats stays as it lies: only its
+    keys are shuffled, not its rows. Otherwise partial aggregation drops copies map-side, so
+    even a row sent very many times costs one row per input partition on the wire. That
+    result is written once, as the rules read it several times."""
+    key = schema.table(name).key
+    if key:
+        most = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+        if most is None or most == 1:
+            return df
+    return stage(df.distinct(), name)
 
 
 def _clashing_values(df: DataFrame, col: str, flag: str) -> DataFrame:
@@ -208,13 +216,22 @@ def _flag_clashes(x: DataFrame, base: DataFrame, col: str, flag: str) -> DataFra
     return x.join(clashes, x[col] == clashes[f"{flag}_v"], "left").drop(f"{flag}_v")
 
 
+def _orphans(df: DataFrame, ref: schema.Reference, parent: DataFrame, name: str) -> DataFrame:
+    """The values of a reference that no parent row has, in the column ``name``. Only ids are
+    shuffled. The list is written first, for the reason given in :func:`_flag_clashes`."""
+    values = df.select(F.col(ref.column).alias(name)).filter(F.col(name).isNotNull()).distinct()
+    return stage(values.join(parent.select(F.col(ref.parent_column).alias(name)), name, "left_anti"), "orphans")
+
+
 def row_rule_flags(name: str, df: DataFrame, db: dict[str, DataFrame], clashes: bool = True) -> DataFrame:
     """``df`` plus ``_rules``: the array of every rule label the row breaks.
 
     Labels are ``rule:column``. Single-row rules are expressions; the key and
     unique rules join the list of values held more than once (counted with
-    partial aggregation), and every reference rule one left join against the
-    parent's distinct keys. Without ``clashes`` rows are not compared with each other."""
+    partial aggregation), and every reference rule the list of values without a
+    parent. These lists are short unless much is broken, and then no row is shuffled.
+    ``df`` is read once for each list, so it should be stored.
+    Without ``clashes`` rows are not compared with each other."""
     t = schema.table(name)
     labels: list[Column] = []
     x = df
@@ -233,14 +250,8 @@ def row_rule_flags(name: str, df: DataFrame, db: dict[str, DataFrame], clashes:
         x = _flag_clashes(x, df, c, f"_u_{c}")
         labels.append(F.when(F.col(f"_u_{c}").isNotNull(), F.lit(f"unique:{c}")))
     for i, ref in enumerate(schema.references_from(name)):
-        flag = f"_fk{i}"
-        keys = db[ref.parent].select(F.col(ref.parent_column).alias(f"_pk{i}")).filter(F.col(f"_pk{i}").isNotNull())
-        # staged, so that Spark can split a parent that very many rows refer to
-        parent_keys = stage(keys.distinct(), "parent_keys").withColumn(flag, F.lit(True))
-        x = x.join(parent_keys, x[ref.column] == parent_keys[f"_pk{i}"], "left").drop(f"_pk{i}")
-        labels.append(
-            F.when(F.col(ref.column).isNotNull() & F.col(flag).isNull(), F.lit(f"foreign_key:{ref.column}"))
-        )
+        x = x.join(_orphans(df, ref, db[ref.parent], f"_fk{i}"), F.col(ref.column) == F.col(f"_fk{i}"), "left")
+        labels.append(F.when(F.col(f"_fk{i}").isNotNull(), F.lit(f"foreign_key:{ref.column}")))
     rules = F.filter(F.array(*labels), lambda v: v.isNotNull()) if labels else F.array().cast("array<string>")
     helper = [c for c in x.columns if c.startswith("_")]
     return x.withColumn("_rules", rules).drop(*helper)

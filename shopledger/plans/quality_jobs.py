@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import quality
 from shopledger.plans.common import output_dir, write_version
-from shopledger.sources.tables import load, stage
+from shopledger.sources.tables import load
 
 VALIDATED_TABLES = [
     "stores",
@@ -58,16 +58,14 @@ def validate_and_quarantine(spark: SparkSession, folder: str, out_dir: str | Non
     """Split every table into valid rows and a quarantine of rows breaking any
     rule (with every rule broken); returns counts per table.
 
-    Each table's rule flags are computed once and staged as Parquet; the valid
-    rows and the quarantine are both written from the staged copy, and the
-    counts come from the written files."""
+    The values that break a rule between rows or tables are listed once for each table; the
+    valid rows and the quarantine are both written by looking their rows up in these lists,
+    and the counts come from the written files."""
     out = output_dir(spark, "validate_and_quarantine", out_dir)
     db = load(spark, folder, *VALIDATED_TABLES)
     results = []
     for name in VALIDATED_TABLES:
-        rows = stage(quality.collapse_copies(name, db[name]), name)
-        flagged = write_version(quality.row_rule_flags(name, rows, db), f"{out}/flagged", name)
-        valid, quarantined = quality.split_flagged(name, flagged)
+        valid, quarantined = quality.split_valid(name, db[name], db)
         v = write_version(valid, f"{out}/valid", name)
         q = write_version(quarantined, f"{out}/quarantine", name)
         counts = (
